@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from lodestone.operators import factorization as fz
 from lodestone.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from lodestone.session import cut_lineage, load_table, work_dir
+from lodestone.session import cut_lineage, load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
 
 UV_RANK = 2
@@ -217,6 +217,7 @@ def top_unseen(
     picks the final top-k.  Ties go to the smaller item id.
     """
     spark = users.sparkSession
+    ship_package(spark)
     n_items = items.count()
     chunks = max(1, -(-n_items // max_items))
     ranked_items = items.select("movie_id", "features").withColumn("_chunk", F.pmod(F.xxhash64("movie_id"), F.lit(chunks)))

@@ -8,11 +8,15 @@ shares an item, which serves as ground truth for LSH recall.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestone.operators import similarity as sim
-from lodestone.session import load_table, work_dir
+from lodestone.operators.agglomerative import block_groups
+from lodestone.session import load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
 
 
@@ -158,3 +162,66 @@ def document_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most similar documents per document by MinHash-LSH over word sets."""
     return sim.similar_sets(document_word_sets(spark, data_dir), "doc_id", "words", id_out="doc_id").neighbors
+
+
+_NEAREST = T.StructType(
+    [
+        T.StructField("vec_id", T.LongType()),
+        T.StructField("neighbor_id", T.LongType()),
+        T.StructField("cosine", T.DoubleType()),
+    ]
+)
+
+
+def nearest_by_cosine(vectors: DataFrame, k: int = 5, block_rows: int = 1024) -> DataFrame:
+    """Each vector's ``k`` most cosine-similar other vectors, over all pairs.
+
+    Vectors ``(vec_id, vec)`` are unit-scaled, split into row blocks, and
+    every pair of blocks meets in one bounded group where a matrix product
+    scores all its pairs; each group keeps only a partial top-k per vector,
+    and a window over at most ``k × blocks`` rows per vector picks the final
+    top-k.  Cosines are rounded to 12 decimals; ties go to the smaller id.
+    """
+    unit = vectors.select(
+        "vec_id", F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y))).alias("vec")
+    )
+    ship_package(vectors.sparkSession)
+    groups = block_groups(unit, "vec_id", block_rows)
+
+    def partial_top(pdf: pd.DataFrame) -> pd.DataFrame:
+        p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
+        left, right = pdf[pdf["_blk"] == p], pdf[pdf["_blk"] == q]
+        out = []
+        sides = [(left, right)] if p == q else [(left, right), (right, left)]
+        for a, b in sides:
+            ia, ib = a["vec_id"].to_numpy(np.int64), b["vec_id"].to_numpy(np.int64)
+            sims = np.round(np.vstack(a["vec"].to_numpy()) @ np.vstack(b["vec"].to_numpy()).T, 12)
+            for r in range(len(ia)):
+                s = sims[r]
+                mask = ib != ia[r]
+                cand_ids, cand_s = ib[mask], s[mask]
+                order = np.lexsort((cand_ids, -cand_s))[:k]
+                out.append(pd.DataFrame({"vec_id": ia[r], "neighbor_id": cand_ids[order], "cosine": cand_s[order]}))
+        if not out:
+            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
+        return pd.concat(out, ignore_index=True)
+
+    cands = groups.groupBy("_p", "_q").applyInPandas(partial_top, _NEAREST)
+    w = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id").asc())
+    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "vec_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "cosine"
+    )
+
+
+def embedding_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five nearest embedding vectors to each vector by cosine, over all pairs."""
+    emb = load_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vec")
+    )
+    usable = emb.where(
+        F.col("vec").isNotNull()
+        & (F.size("vec") > 0)
+        & F.exists("vec", lambda x: x != 0)
+        & F.forall("vec", lambda x: x.isNotNull())
+    )
+    return nearest_by_cosine(usable, k)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from lodestone.operators import text as tx
 from lodestone.operators.joins import broadcast_if_small
-from lodestone.session import load_table
+from lodestone.session import load_table, ship_package
 from lodestone.sources import readers
 
 
@@ -82,6 +82,7 @@ def folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Folding runs once per vocabulary entry (a dimension table) in an
     Arrow-batched pandas function; the counts join to it and aggregate.
     """
+    ship_package(spark)
     vocab = load_table(spark, data_dir, "vocabulary").select("word_id", fold_word(F.col("word")).alias("word"))
     counts = load_table(spark, data_dir, "word_counts").select("doc_id", "word_id", "count")
     return (

@@ -83,3 +83,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Pandas functions defined in the package are pickled by reference, so the
+    executors must be able to import it.  When the package is not installed
+    on the cluster, a zip of it is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    import lodestone
+
+    pkg_dir = os.path.dirname(os.path.abspath(lodestone.__file__))
+    tmp = tempfile.mkdtemp(prefix="lodestone-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(tmp, "lodestone"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="lodestone"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
