@@ -25,6 +25,11 @@ def user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_user_set_lines(spark, data_dir).rows
 
 
+def read_user_set_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sorted movie set per user, merged over the user's valid lines."""
+    return user_sets(spark, data_dir).select("user_id", "movies", "n_movies")
+
+
 def invert_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the sorted ids of the users whose set holds it."""
     return sim.invert_sets(user_sets(spark, data_dir), "user_id", "movies", "movie_id")
