@@ -7,8 +7,11 @@ the executors; none calls back into Python.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A token counts as a decimal integer when it is digits with an optional sign.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
@@ -77,3 +80,39 @@ def minhash_signature(items: Column, n: int = 20, a: int = 3, b: int = 13, modul
             F.transform(reduced, lambda r: F.pmod(r + F.pmod(i.cast("bigint") * F.lit(b), m), m))
         ),
     )
+
+
+# A Mersenne prime: universal hashing modulo it keeps products within 64 bits.
+MERSENNE_31 = 2_147_483_647
+
+
+def hash_family(n: int, seed: int, prime: int = MERSENNE_31) -> tuple[list[int], list[int]]:
+    """``n`` coefficient pairs ``(a_i, b_i)`` with ``1 ≤ a_i < prime``, ``0 ≤ b_i < prime``.
+
+    Drawn from a seeded generator, so the family is the same on every run.
+    """
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, prime, size=n, dtype=np.int64).tolist()
+    b = rng.integers(0, prime, size=n, dtype=np.int64).tolist()
+    return a, b
+
+
+def minhash_universal(items: Column, a: list[int], b: list[int], prime: int = MERSENNE_31) -> Column:
+    """MinHash signature ``[min_x (a_i·(x mod p) + b_i) mod p]`` over an id array.
+
+    Computed by an Arrow-batched NumPy kernel: for each row all hashes are
+    evaluated as one ``n × |items|`` array operation.  ``a_i`` and
+    ``x mod p`` are below 2^31, so products fit in 64 bits.
+    """
+    coeff_a = np.asarray(a, dtype=np.int64)[:, None]
+    coeff_b = np.asarray(b, dtype=np.int64)[:, None]
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(col: pd.Series) -> pd.Series:
+        out = []
+        for arr in col:
+            x = np.mod(np.asarray(arr, dtype=np.int64), prime)[None, :]
+            out.append(np.mod(coeff_a * x + coeff_b, prime).min(axis=1))
+        return pd.Series(out)
+
+    return signature(items)

@@ -181,3 +181,35 @@ def signature_agreement(pairs: DataFrame, signatures: DataFrame, id_col: str) ->
         .withColumn("signature_agreement", agree / F.size("_ga"))
         .drop("_ga", "_gb")
     )
+
+
+def threshold_pairs(
+    sets: DataFrame,
+    id_col: str,
+    items: str,
+    threshold: float,
+    bands: int,
+    rows_per_band: int,
+    seed: int = 17,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Pairs ``a < b`` whose exact Jaccard is at least ``threshold``, found by LSH.
+
+    Signatures use a seeded universal hash family, ``bands`` bands of
+    ``rows_per_band`` rows each.  A pair with Jaccard s becomes a candidate
+    with probability ``1 − (1 − s^r)^b``; every candidate is scored exactly
+    and kept only if it reaches the threshold, so there are no false
+    positives and recall follows from the banding curve.
+    """
+    from lodestone.functions.columns import hash_family, minhash_universal
+
+    from lodestone.session import cut_lineage, ship_package
+
+    ship_package(sets.sparkSession)
+    a, b = hash_family(bands * rows_per_band, seed)
+    usable = cut_lineage(sets.where(F.size(items) > 0).select(id_col, items))
+    sigs = cut_lineage(usable.select(id_col, minhash_universal(F.col(items), a, b).alias("signature")))
+    scheme = MinHashScheme(n_hashes=bands * rows_per_band, bands=bands)
+    cands = candidate_pairs(band_buckets(sigs, id_col, scheme), id_col, hot_rows)
+    scored = score_pairs(cands, usable, id_col, items)
+    return scored.where(F.col("jaccard") >= F.lit(threshold)).select("a", "b", "jaccard")

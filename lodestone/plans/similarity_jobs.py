@@ -230,3 +230,41 @@ def embedding_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5)
         & F.forall("vec", lambda x: x.isNotNull())
     )
     return nearest_by_cosine(usable, k)
+
+
+def approximate_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """User pairs with movie-set Jaccard ≥ 0.5, found by MinHash-LSH (40 bands of 3).
+
+    At Jaccard 0.5 a pair is a candidate with probability 1 − (1 − 0.5³)⁴⁰ ≈
+    0.995; candidates are verified exactly, so every row is a true pair.
+    """
+    pairs = sim.threshold_pairs(user_sets(spark, data_dir), "user_id", "movies", threshold, bands=40, rows_per_band=3)
+    return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "jaccard")
+
+
+SHINGLE_WORDS = 5
+
+
+def document_shingles(spark: SparkSession, data_dir: str, k: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, shingles)``: distinct 64-bit hashes of each run of ``k`` words.
+
+    Words are the runs of a–z in the lower-cased text.  A document with
+    fewer than ``k`` words has one shingle of all of them; one with none is
+    left out.  The whole text is used.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text").where(F.col("text").isNotNull())
+    words = docs.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), F.lit(0)).alias("w"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - (k - 1), F.lit(1)))
+    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, k), " ")))
+    return words.where(F.size("w") > 0).select("doc_id", F.array_distinct(shingles).alias("shingles"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Document pairs whose 5-word shingle sets have Jaccard ≥ 0.8 (30 bands of 8).
+
+    At Jaccard 0.8 a pair is a candidate with probability 1 − (1 − 0.8⁸)³⁰ ≈
+    0.996, and exact copies always are; candidates are verified exactly on
+    the shingle sets.
+    """
+    pairs = sim.threshold_pairs(document_shingles(spark, data_dir), "doc_id", "shingles", threshold, bands=30, rows_per_band=8)
+    return pairs.select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard")
