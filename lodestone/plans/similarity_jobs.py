@@ -8,8 +8,11 @@ shares an item, which serves as ground truth for LSH recall.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,20 +246,45 @@ def approximate_similar_pairs(spark: SparkSession, data_dir: str, threshold: flo
 
 
 SHINGLE_WORDS = 5
+_LETTER_RUNS = re.compile("[a-z]+")
+
 
+def _signed64(v: int) -> int:
+    return v - (1 << 64) if v >= (1 << 63) else v
 
-def document_shingles(spark: SparkSession, data_dir: str, k: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, shingles)``: distinct 64-bit hashes of each run of ``k`` words.
 
-    Words are the runs of a–z in the lower-cased text.  A document with
-    fewer than ``k`` words has one shingle of all of them; one with none is
-    left out.  The whole text is used.
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_hashes(texts: pd.Series) -> pd.Series:
+    """Distinct 64-bit hashes of the 5-word shingles of each text.
+
+    Words are the runs of a–z in the lower-cased text; a text with fewer
+    than five words has one shingle of all of them, one with none gets an
+    empty array.  Each row is tokenized once and the whole text is used.
+    """
+    out = []
+    for text in texts:
+        if text is None:
+            out.append(None)
+            continue
+        words = _LETTER_RUNS.findall(text.lower())
+        if not words:
+            out.append([])
+            continue
+        k = SHINGLE_WORDS
+        spans = {" ".join(words[i : i + k]) for i in range(max(len(words) - k + 1, 1))}
+        out.append(sorted(_signed64(xxhash.xxh64_intdigest(s.encode("utf-8"))) for s in spans))
+    return pd.Series(out)
+
+
+def document_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, shingles)``: distinct hashes of each document's 5-word runs.
+
+    Documents without a word are left out.
     """
+    ship_package(spark)
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text").where(F.col("text").isNotNull())
-    words = docs.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), F.lit(0)).alias("w"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - (k - 1), F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i, k), " ")))
-    return words.where(F.size("w") > 0).select("doc_id", F.array_distinct(shingles).alias("shingles"))
+    hashed = docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
+    return hashed.where(F.size("shingles") > 0)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
