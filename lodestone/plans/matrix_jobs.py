@@ -64,7 +64,9 @@ def matrix_product_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return product
 
 
-def matrix_product_two_stage_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def matrix_product_two_stage_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: int = 2
+) -> DataFrame:
     """The product in two restartable stages.
 
     Stage one writes every partial product to ``partials/``; stage two reads
@@ -81,6 +83,8 @@ def matrix_product_two_stage_job(spark: SparkSession, data_dir: str, out_dir: st
         parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
         a, b = _operands(parsed.rows)
         mx.partial_products(a, b, salted=True).write.mode("overwrite").parquet(partials)
+    if stages < 2:
+        return spark.read.parquet(partials)
     product_dir = f"{out}/product"
     if not path_exists(spark, f"{product_dir}/_SUCCESS"):
         mx.sum_products(spark.read.parquet(partials)).write.mode("overwrite").parquet(product_dir)
