@@ -213,3 +213,77 @@ def threshold_pairs(
     cands = candidate_pairs(band_buckets(sigs, id_col, scheme), id_col, hot_rows)
     scored = score_pairs(cands, usable, id_col, items)
     return scored.where(F.col("jaccard") >= F.lit(threshold)).select("a", "b", "jaccard")
+
+
+# Distinct items above which exact top-k falls back to the inverted index.
+MAX_DENSE_ITEMS = 200_000
+
+
+def exact_top_jaccard(
+    sets: DataFrame, id_col: str, items: str, k: int = 5, block_rows: int = 1024, max_items: int = MAX_DENSE_ITEMS
+) -> DataFrame:
+    """Each id's ``k`` best partners by exact Jaccard among ids sharing an item.
+
+    Sets are split into row blocks and every pair of blocks meets in one
+    bounded group, where the two blocks become binary id × item matrices and
+    one matrix product gives every pair's intersection size.  Only a partial
+    top-k per id leaves each group, so no pair row is shuffled; a window over
+    at most ``k × blocks`` rows per id picks the final top-k.  The item index
+    is the sorted list of distinct items, broadcast after its size is checked;
+    above ``max_items`` the inverted-index method is used instead.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from lodestone.operators.agglomerative import block_groups
+    from lodestone.session import cut_lineage, ship_package
+
+    spark = sets.sparkSession
+    usable = cut_lineage(sets.where(F.size(items) > 0).select(F.col(id_col).alias("_id"), F.col(items).alias("_items")))
+    distinct_items = usable.select(F.explode("_items").alias("x")).distinct()
+    if distinct_items.count() > max_items:
+        scored = sharing_pairs_jaccard(usable, "_id", "_items")
+        return top_neighbors(scored, k, "jaccard", id_col)
+    ship_package(spark)
+    index = np.sort(np.array([r.x for r in distinct_items.collect()], dtype=np.int64))
+    shared = spark.sparkContext.broadcast(index)
+    groups = block_groups(usable, "_id", block_rows)
+    schema = T.StructType(
+        [T.StructField("_id", T.LongType()), T.StructField("neighbor_id", T.LongType()), T.StructField("jaccard", T.DoubleType())]
+    )
+
+    def partial_top(pdf: pd.DataFrame) -> pd.DataFrame:
+        idx = shared.value
+        p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
+        left, right = pdf[pdf["_blk"] == p], pdf[pdf["_blk"] == q]
+
+        def dense(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            m = np.zeros((len(block), len(idx)), dtype=np.float32)
+            for row, arr in enumerate(block["_items"].to_numpy()):
+                m[row, np.searchsorted(idx, np.asarray(arr, dtype=np.int64))] = 1.0
+            return m, m.sum(axis=1).astype(np.float64)
+
+        lm, ln = dense(left)
+        rm, rn = (lm, ln) if p == q else dense(right)
+        common = (lm @ rm.T).astype(np.float64)
+        jac = common / (ln[:, None] + rn[None, :] - common)
+        lid, rid = left["_id"].to_numpy(np.int64), right["_id"].to_numpy(np.int64)
+        out = []
+        sides = [(lid, rid, common, jac)] if p == q else [(lid, rid, common, jac), (rid, lid, common.T, jac.T)]
+        for a_ids, b_ids, c, j in sides:
+            for r in range(len(a_ids)):
+                keep = np.flatnonzero((c[r] > 0) & (b_ids != a_ids[r]))
+                if not len(keep):
+                    continue
+                order = keep[np.lexsort((b_ids[keep], -j[r, keep]))[:k]]
+                out.append(pd.DataFrame({"_id": a_ids[r], "neighbor_id": b_ids[order], "jaccard": j[r, order]}))
+        if not out:
+            return pd.DataFrame({"_id": pd.Series([], dtype="int64"), "neighbor_id": pd.Series([], dtype="int64"), "jaccard": pd.Series([], dtype="float64")})
+        return pd.concat(out, ignore_index=True)
+
+    cands = groups.groupBy("_p", "_q").applyInPandas(partial_top, schema)
+    w = Window.partitionBy("_id").orderBy(F.col("jaccard").desc(), F.col("neighbor_id").asc())
+    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        F.col("_id").alias(id_col), F.col("rank").cast("int").alias("rank"), "neighbor_id", "jaccard"
+    )

@@ -71,8 +71,7 @@ def candidate_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five most similar users by exact Jaccard over all sharing pairs."""
-    scored = sim.sharing_pairs_jaccard(user_sets(spark, data_dir), "user_id", "movies")
-    return sim.top_neighbors(scored, 5, "jaccard", "user_id")
+    return sim.exact_top_jaccard(user_sets(spark, data_dir), "user_id", "movies", 5)
 
 
 def _similar_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
