@@ -132,7 +132,7 @@ def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
 
 def ridge_solve(
     cells: DataFrame, own_ids: DataFrame, own: str, fixed: DataFrame, other: str, rank: int, reg: float,
-    fixed_rows: int | None = None,
+    fixed_rows: int | None = None, fixed_gram: np.ndarray | None = None,
 ) -> DataFrame:
     """ALS half-step: ``x_i = (YᵀY + reg·n·I)⁻¹ Yᵀ r_i`` for every ``own`` id.
 
@@ -141,7 +141,8 @@ def ridge_solve(
     the zero vector.
     """
     n = fixed.count() if fixed_rows is None else fixed_rows
-    a = gram_matrix(fixed, rank) + reg * n * np.eye(rank)
+    g = gram_matrix(fixed, rank) if fixed_gram is None else fixed_gram
+    a = g + reg * n * np.eye(rank)
     inv = np.linalg.inv(a)
     f = broadcast_if_small(fixed.select(other, F.col("features").alias("_v")), rows=fixed_rows)
     b = (
@@ -161,17 +162,21 @@ def ridge_solve(
     return rows.select(own, F.array(*feats).alias("features"))
 
 
-def rmse_full(cells: DataFrame, users: DataFrame, items: DataFrame, rank: int, n_users: int, n_items: int) -> float:
+def rmse_full(
+    cells: DataFrame, users: DataFrame, items: DataFrame, rank: int, n_users: int, n_items: int,
+    user_gram: np.ndarray | None = None, item_gram: np.ndarray | None = None,
+) -> float:
     """RMSE over all ``n_users × n_items`` cells, missing ratings as 0.
 
-    ``SSE = ΣR² − 2·ΣR·pred + Σ_pq (UᵀU)_pq (VᵀV)_pq``.
+    ``SSE = ΣR² − 2·ΣR·pred + Σ_pq (UᵀU)_pq (VᵀV)_pq``; Gram matrices the
+    caller already holds are reused.
     """
     p = predict(cells, users, items)
     row = p.agg(
         F.sum(F.col("rating") * F.col("rating")).alias("rr"), F.sum(F.col("rating") * F.col("prediction")).alias("rp")
     ).first()
-    gu = gram_matrix(users, rank)
-    gv = gram_matrix(items, rank)
+    gu = gram_matrix(users, rank) if user_gram is None else user_gram
+    gv = gram_matrix(items, rank) if item_gram is None else item_gram
     sse = (row["rr"] or 0.0) - 2.0 * (row["rp"] or 0.0) + float(np.sum(gu * gv))
     cells_n = n_users * n_items
     return float(np.sqrt(max(sse, 0.0) / cells_n)) if cells_n else float("nan")
@@ -224,10 +229,13 @@ def als(
     item_ids = cut_lineage(r.select(ITEM).distinct())
     n_u, n_v = user_ids.count(), item_ids.count()
     v = cut_lineage(items if items is not None else skewed_start(item_ids, ITEM, rank))
+    gv = gram_matrix(v, rank)
     u = None
     trace = []
     for _ in range(iterations):
-        u = cut_lineage(ridge_solve(r, user_ids, USER, v, ITEM, rank, reg, fixed_rows=n_v))
-        v = cut_lineage(ridge_solve(r, item_ids, ITEM, u, USER, rank, reg, fixed_rows=n_u))
-        trace.append(rmse_full(r, u, v, rank, n_u, n_v))
+        u = cut_lineage(ridge_solve(r, user_ids, USER, v, ITEM, rank, reg, fixed_rows=n_v, fixed_gram=gv))
+        gu = gram_matrix(u, rank)
+        v = cut_lineage(ridge_solve(r, item_ids, ITEM, u, USER, rank, reg, fixed_rows=n_u, fixed_gram=gu))
+        gv = gram_matrix(v, rank)
+        trace.append(rmse_full(r, u, v, rank, n_u, n_v, gu, gv))
     return FactorModel(u, v, _trace_frame(spark, trace))
