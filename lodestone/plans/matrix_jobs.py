@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lodestone.operators import matrix as mx
 from lodestone.operators.joins import pairs_within_groups
@@ -131,6 +132,36 @@ def rating_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_similarity_from_ratings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies whose rating columns are most cosine-similar to each movie.
+
+    ``cosine = G[a,b] / sqrt(G[a,a]·G[b,b])`` over the Gram matrix ``RᵀR`` of
+    the current ratings; only pairs with a common rater appear.  The squared
+    column norms come straight from the ratings (one row per movie, so the
+    adaptive planner broadcasts them only when they are small), not from a
+    second pass over the pair table.  The per-movie ranking keeps ``k`` rows
+    per group with a window limit, so a movie with many neighbours never
+    sends more than its own pairs to one task.  Ties rank by ``movie_b``.
+    """
+    ratings = readers.read_ratings(spark, data_dir).rows
+    norms = ratings.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("sq"))
+    pairs = mx.gram(ratings, "user_id", "movie_id", "rating", ordered=False).where(F.col("dim_a") != F.col("dim_b"))
+    na = norms.select(F.col("movie_id").alias("dim_a"), F.col("sq").alias("sq_a"))
+    nb = norms.select(F.col("movie_id").alias("dim_b"), F.col("sq").alias("sq_b"))
+    scored = (
+        pairs.join(na, "dim_a")
+        .join(nb, "dim_b")
+        .select(
+            F.col("dim_a").alias("movie_a"),
+            F.col("dim_b").alias("movie_b"),
+            (F.col("value") / F.sqrt(F.col("sq_a") * F.col("sq_b"))).alias("cosine"),
+            F.col("n").alias("co_raters"),
+        )
+    )
+    order = Window.partitionBy("movie_a").orderBy(F.col("cosine").desc(), F.col("movie_b").asc())
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def movie_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """``XᵀX`` of who watched what: distinct co-viewers per movie pair ``a < b``."""
     views = load_table(spark, data_dir, "views").select("user_id", "movie_id")
