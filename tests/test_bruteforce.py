@@ -219,7 +219,7 @@ def unit_vectors(folder):
     return docs, x
 
 
-def brute_kmeans(ids, x, k=10, tol=1e-5, max_iter=100):
+def brute_kmeans(ids, x, k=10, tol=1e-5, max_iter=100, trace=None):
     order = sorted(ids, key=lambda i: (hashlib.md5(f"1{i}".encode()).hexdigest(), i))[:k]
     cents = x[[list(ids).index(s) for s in order]]
     for it in range(1, max_iter + 1):
@@ -233,6 +233,9 @@ def brute_kmeans(ids, x, k=10, tol=1e-5, max_iter=100):
             if (assign == c).any():
                 new[c] = x[assign == c].mean(axis=0)
         shift = ((new - cents) ** 2).sum()
+        if trace is not None:
+            for c in range(len(cents)):
+                trace.append((it, c, int((assign == c).sum()), int((new[c] != 0).sum()), float(shift)))
         cents = new
         if shift <= tol:
             break
@@ -247,6 +250,19 @@ def test_document_kmeans(spark, small):
     assert {r.iterations for r in got} == {iterations}
 
 
+def test_embedding_kmeans_trace(spark, small):
+    emb = table(small, "embeddings").dropna(subset=["embedding"])
+    x = np.vstack(emb.embedding.to_numpy()).astype(float)
+    keep = np.linalg.norm(x, axis=1) > 0
+    ids, x = emb.vec_id.to_numpy()[keep], x[keep]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = []
+    brute_kmeans(list(ids), x, trace=expected)
+    got = clustering_jobs.embedding_kmeans_trace(spark, small).orderBy("iteration", "cluster_id").collect()
+    assert [(r.iteration, r.cluster_id, r.members, r.nonzero_dims) for r in got] == [e[:4] for e in expected]
+    assert [r.shift for r in got] == pytest.approx([e[4] for e in expected], rel=1e-6, abs=1e-12)
+
+
 def brute_centroid_linkage(ids, x, k):
     clusters = {int(i): [n] for n, i in enumerate(ids)}
     steps = []
