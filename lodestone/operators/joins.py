@@ -79,3 +79,41 @@ def pairs_within_groups(
     if ordered:
         joined = joined.where(F.col("a") < F.col("b"))
     return joined.drop("_salt")
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node of an undirected edge list.
+
+    The component id is the smallest node id in the component.  Labels start
+    at the smallest id among a node and its neighbours; each round sends
+    every label across every edge (a min aggregation with map-side partial
+    combine, so a node with many edges is reduced before the shuffle) and
+    then jumps each label to its own label's label, which halves long chains
+    instead of walking them one edge per round.  Labels only decrease, so
+    the loop ends; each round's labels are checkpointed to cut the plan and
+    survive lost executors.  Null ends and self-loops add no edges.
+    """
+    from lodestone.session import cut_lineage
+
+    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
+    )
+    both = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    labels = cut_lineage(
+        both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    )
+    while True:
+        sent = (
+            both.join(labels.select(F.col("node").alias("u"), F.col("label").alias("sent")), "u")
+            .groupBy(F.col("v").alias("node"))
+            .agg(F.min("sent").alias("sent"))
+        )
+        stepped = labels.join(sent, "node").select("node", F.least("label", "sent").alias("label"))
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        jumped = cut_lineage(
+            stepped.join(hop, "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        )
+        moved = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
+        labels = jumped
+        if moved.limit(1).count() == 0:
+            return labels.select("node", F.col("label").alias("component"))

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from lodestone.operators import similarity as sim
 from lodestone.operators.agglomerative import block_groups
-from lodestone.session import load_table, ship_package, work_dir
+from lodestone.operators.joins import connected_components
+from lodestone.session import cut_lineage, load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
 
 
@@ -295,3 +296,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: floa
     """
     pairs = sim.threshold_pairs(document_shingles(spark, data_dir), "doc_id", "shingles", threshold, bands=30, rows_per_band=8)
     return pairs.select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Connected groups of near-duplicate documents, for removing copies in one pass.
+
+    Every document in at least one near-duplicate pair (Jaccard ≥ 0.8, as
+    found by :func:`near_duplicate_documents`) gets ``group_id``, the smallest
+    document id reachable through such pairs, and ``group_size``.  Keeping
+    one document per ``group_id`` drops all copies.  Group sizes are counted
+    with a partial aggregation and joined back, so one very large group is
+    never gathered into a single window partition.
+    """
+    pairs = cut_lineage(near_duplicate_documents(spark, data_dir, threshold))
+    groups = connected_components(pairs, "doc_a", "doc_b")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("group_id"), "group_size"
+    )

@@ -382,3 +382,44 @@ def test_ratings_upsert_is_idempotent(spark, small, out_dir):
 def test_customer_similarity_has_no_cross_product(spark, small):
     plan = similarity_jobs.similar_customers_by_parts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+# --------------------------------------------------------------------------- connected groups
+
+
+def union_find_groups(pairs):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        if a is None or b is None or a == b:
+            continue
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in parent}
+
+
+def test_connected_components_on_odd_edges(spark):
+    from lodestone.operators.joins import connected_components
+
+    # Made-up edges: a long chain given out of order, repeated and reversed
+    # edges, a self-loop, null ends and a separate triangle.
+    chain = [(i + 1, i) for i in range(30, 0, -1)]
+    rows = chain + [(3, 4), (4, 3), (3, 4), (50, 50), (None, 7), (8, None), (100, 101), (101, 102), (102, 100)]
+    edges = spark.createDataFrame(rows, "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert got == union_find_groups(rows)
+
+
+def test_near_duplicate_groups_join_all_linked_pairs(spark, small):
+    pairs = [(r.doc_a, r.doc_b) for r in similarity_jobs.near_duplicate_documents(spark, small).collect()]
+    expected = union_find_groups(pairs)
+    sizes = {}
+    for g in expected.values():
+        sizes[g] = sizes.get(g, 0) + 1
+    got = similarity_jobs.near_duplicate_groups(spark, small).collect()
+    assert {r.doc_id: (r.group_id, r.group_size) for r in got} == {d: (g, sizes[g]) for d, g in expected.items()}
