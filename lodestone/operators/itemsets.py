@@ -200,5 +200,5 @@ def _stack(levels: list[DataFrame]) -> DataFrame:
 def son_chunk_thresholds(baskets: DataFrame, chunk: str, min_count: int, n_total: int) -> DataFrame:
     """``(_group, min_count)`` for SON pass one: ``l·N ≥ min_count·n_i`` in integers."""
     sizes = baskets.groupBy(F.col(chunk).alias(GROUP)).agg(F.count("*").alias("_ni"))
-    local = (F.lit(min_count) * F.col("_ni") + F.lit(n_total - 1)) / F.lit(n_total)
-    return sizes.select(GROUP, F.greatest(F.floor(local), F.lit(1)).cast("bigint").alias("min_count"))
+    local = F.expr(f"({int(min_count)}L * _ni + {n_total - 1}L) div {n_total}L")
+    return sizes.select(GROUP, F.greatest(local, F.lit(1)).cast("bigint").alias("min_count"))

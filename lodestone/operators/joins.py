@@ -3,10 +3,10 @@
 ``pairs_within_groups`` is the self-join behind every "pairs that share a
 key" step (LSH buckets, inverted indexes, shared words, co-occurrence).  A
 hot key can hold a large share of all rows, and its pairs grow with the
-square of its size, so hot keys are salted: their left rows are spread over
-several salt values and their right rows are replicated to each salt.  The
-quadratic work of a hot key is then split across many tasks instead of
-landing on one.
+square of its size, so the pairs of a hot key are laid out as a grid: its left
+rows are dealt over the grid's rows and its right rows over the columns, and
+each cell joins one share of either.  No task meets more than a bounded number
+of rows from each side, however hot the key.
 
 ``broadcast_if_small`` broadcasts a side only after counting it.
 """
@@ -18,11 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that a single task handles before the key is salted.
-DEFAULT_HOT_ROWS = 20_000
-# Upper bound on the broadcast side of a hot-key lookup: at most
-# total_rows / hot_rows keys can be hot, and never more than this.
-MAX_HOT_KEYS = 200_000
+# Rows of one key that a single task takes from each side before the key is split.
+DEFAULT_HOT_ROWS = 4_000
 # Rows a side may have to be broadcast by broadcast_if_small.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -38,17 +35,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, ro
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and the salt count for each.
+    """Keys with more than ``hot_rows`` rows and into how many parts each is split.
 
-    The count aggregates map-side; the result has at most
-    ``rows / hot_rows`` keys, so it is small enough to broadcast.
+    The count aggregates map-side; the result has at most ``rows / hot_rows``
+    keys, and Spark broadcasts it where that is small.
     """
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
     return (
         sizes.where(F.col("_n") > hot_rows)
         .withColumn("_salts", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int"))
         .drop("_n")
-        .limit(MAX_HOT_KEYS)
     )
 
 
@@ -65,20 +61,21 @@ def pairs_within_groups(
     Returns ``keys``, ``a``, ``b`` and each payload column twice, suffixed
     ``_a`` and ``_b``.  With ``ordered=False`` both directions and ``a = b``
     are returned too (used for Gram matrices).  Keys with more than
-    ``hot_rows`` rows are salted so their pairs are produced by many tasks.
+    ``hot_rows`` rows are split on both sides, so many tasks share their pairs.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(df, keys, hot_rows))
+    hot = hot_keys(df, keys, hot_rows)
     base = df.select(*keys, F.col(id_col).alias("_id"), *payload).join(hot, keys, "left")
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    left = base.withColumn("_salt", F.pmod(F.xxhash64("_id"), salts).cast("int")).drop("_salts")
-    right = base.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    la = left.select(*keys, "_salt", F.col("_id").alias("a"), *[F.col(p).alias(f"{p}_a") for p in payload])
-    rb = right.select(*keys, "_salt", F.col("_id").alias("b"), *[F.col(p).alias(f"{p}_b") for p in payload])
-    joined = la.join(rb, [*keys, "_salt"])
+    own, every = F.pmod(F.xxhash64("_id"), salts).cast("int"), F.explode(F.sequence(F.lit(0), salts - 1))
+    left = base.withColumn("_row", own).withColumn("_column", every)
+    right = base.withColumn("_column", own).withColumn("_row", every)
+    la = left.select(*keys, "_row", "_column", F.col("_id").alias("a"), *[F.col(p).alias(f"{p}_a") for p in payload])
+    rb = right.select(*keys, "_row", "_column", F.col("_id").alias("b"), *[F.col(p).alias(f"{p}_b") for p in payload])
+    joined = la.join(rb, [*keys, "_row", "_column"])
     if ordered:
         joined = joined.where(F.col("a") < F.col("b"))
-    return joined.drop("_salt")
+    return joined.drop("_row", "_column")
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -49,22 +49,26 @@ def partial_products(
 ) -> DataFrame:
     """Phase one: ``(row_id i, inner_id k, col_id j, product A[i,k]*B[k,j])``.
 
-    With ``salted``, inner indices holding more than ``hot_rows`` entries
-    of A are split over several tasks: A's entries of such an index are
-    spread over salt values and B's entries are replicated to each salt.
+    With ``salted``, an inner index with more than ``hot_rows`` entries in A or
+    in B is laid out as a grid: A's entries are dealt over its rows and B's over
+    its columns, so that each task gets a bounded share of either.
     """
     left = a.select(F.col("row_id"), F.col("col_id").alias("inner_id"), F.col("value").alias("_av"))
     right = b.select(F.col("row_id").alias("inner_id"), F.col("col_id"), F.col("value").alias("_bv"))
     if salted:
-        hot = F.broadcast(hot_keys(left, ["inner_id"], hot_rows))
-        salts = F.coalesce(F.col("_salts"), F.lit(1))
-        left = left.join(hot, "inner_id", "left").withColumn(
-            "_salt", F.pmod(F.xxhash64("row_id"), salts).cast("int")
-        ).drop("_salts")
-        right = right.join(hot, "inner_id", "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        ).drop("_salts")
-        joined = left.join(right, ["inner_id", "_salt"]).drop("_salt")
+        rows = hot_keys(left, ["inner_id"], hot_rows).withColumnRenamed("_salts", "_rows")
+        columns = hot_keys(right, ["inner_id"], hot_rows).withColumnRenamed("_salts", "_columns")
+        grid = rows.join(columns, "inner_id", "full")
+        n_rows, n_columns = F.coalesce("_rows", F.lit(1)), F.coalesce("_columns", F.lit(1))
+        left = left.join(grid, "inner_id", "left").select(
+            "row_id", "inner_id", "_av", F.pmod(F.xxhash64("row_id"), n_rows).cast("int").alias("_row"),
+            F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("_column"),
+        )
+        right = right.join(grid, "inner_id", "left").select(
+            "inner_id", "col_id", "_bv", F.pmod(F.xxhash64("col_id"), n_columns).cast("int").alias("_column"),
+            F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("_row"),
+        )
+        joined = left.join(right, ["inner_id", "_row", "_column"])
     else:
         joined = left.join(right, "inner_id")
     return joined.select("row_id", "inner_id", "col_id", (F.col("_av") * F.col("_bv")).alias("product"))

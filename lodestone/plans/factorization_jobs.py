@@ -337,28 +337,33 @@ def ratings_upsert_job(
 ) -> DataFrame:
     """Merge received ratings, batch by batch of ``ingested_at``, into a stored table.
 
-    Invalid rows of a batch go to ``quarantine/batch=<id>``.  Each batch
-    writes the merged table as ``current/batch=<id>``; a batch is applied
-    when that folder has Spark's ``_SUCCESS`` marker, so reruns and restarts
-    skip applied batches and redo an interrupted one.  The merge keeps per
-    (user, movie) the valid row with the latest rated_at, then ingested_at,
-    then rating, so a late older rating never replaces a newer one.
+    Invalid rows of a batch go to ``quarantine/batch=<period>``.  Merging a
+    batch writes the next ``current/version=<n>`` and then notes the batch's row
+    count and checksum in ``applied/version=<n>``.  A rerun skips batches that
+    are noted as they are now; one that has since received more rows, or was
+    interrupted, is merged again, which changes nothing for rows merged before.
+    The merge keeps per (user, movie) the valid row with the latest rated_at,
+    then ingested_at, then rating, so a late older rating never replaces a
+    newer one.
     """
     from lodestone.session import path_exists
 
     out = out_dir or work_dir(spark, "ratings_upsert_job")
     raw = load_table(spark, data_dir, "ratings")
     batch_col = F.date_trunc(batch_unit, F.col("ingested_at")).cast("string")
-    batch_ids = sorted(r[0] for r in raw.select(batch_col.alias("b")).distinct().collect())
-    current = None
-    for i, b in enumerate(batch_ids):
-        target = f"{out}/current/batch={i:05d}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            current = target
+    checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).cast("string")
+    batches = raw.groupBy(batch_col.alias("batch")).agg(F.count("*").alias("n"), checksum.alias("checksum")).orderBy("batch").collect()
+    notes = f"{out}/applied"
+    applied = spark.read.parquet(notes).collect() if path_exists(spark, notes) else []
+    known = {(r.batch, r.n, r.checksum) for r in applied}
+    version = max([r.number for r in applied], default=0)
+    current = f"{out}/current/version={version}" if version else None
+    for batch in batches:
+        if tuple(batch) in known:
             continue
-        rows = raw.where(batch_col == F.lit(b))
-        parsed = readers.clean_ratings(rows)
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={i:05d}")
+        parsed = readers.clean_ratings(raw.where(batch_col.eqNullSafe(F.lit(batch.batch))))
+        period = "".join(c for c in batch.batch or "none" if c.isalnum())
+        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={period}")
         fresh = parsed.rows.select("user_id", "movie_id", "rating", "rated_at", "ingested_at")
         merged = fresh if current is None else spark.read.parquet(current).unionByName(fresh)
         win = F.max(F.struct("rated_at", "ingested_at", "rating")).alias("w")
@@ -366,8 +371,11 @@ def ratings_upsert_job(
             "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"),
             F.col("w.ingested_at").alias("ingested_at"),
         )
-        merged.write.mode("overwrite").parquet(target)
-        current = target
+        version += 1
+        current = f"{out}/current/version={version}"
+        merged.write.mode("overwrite").parquet(current)
+        note = spark.createDataFrame([(*batch, version)], "batch string, n long, checksum string, number long")
+        note.write.mode("overwrite").parquet(f"{notes}/version={version}")
     if current is None:
         return readers.latest_ratings(raw.limit(0)).select("user_id", "movie_id", "rating", "rated_at")
     return spark.read.parquet(current).select("user_id", "movie_id", "rating", "rated_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import trim_ws
 from lodestone.operators import itemsets as its
 from lodestone.operators.joins import broadcast_if_small
 from lodestone.session import load_table, work_dir
@@ -126,7 +127,7 @@ def frequent_category_sets(spark: SparkSession, data_dir: str, support: float =
     """Frequent sets of item categories (trimmed, lower-cased) over the baskets."""
     baskets = _baskets(spark, data_dir)
     catalog = load_table(spark, data_dir, "catalog_items").select(
-        F.col("item_id").alias("item"), F.lower(F.trim(F.col("category"))).alias("category")
+        F.col("item_id").alias("item"), F.lower(trim_ws(F.col("category"))).alias("category")
     ).where(F.col("category").isNotNull())
     cats = (
         baskets.select("basket_id", F.explode("items").alias("item"))

@@ -75,7 +75,7 @@ def last_written_cells(raw: DataFrame) -> DataFrame:
     """
     win = F.max(F.struct("written_at", "entry_id", "value")).alias("w")
     return (
-        raw.where(F.col("value").isNotNull() & F.col("matrix").isin("A", "B"))
+        raw.where(F.col("value").isNotNull())
         .groupBy("matrix", "row_id", "col_id")
         .agg(win)
         .select("matrix", "row_id", "col_id", F.col("w.value").alias("value"), F.col("w.entry_id").alias("entry_id"))
@@ -144,7 +144,7 @@ def parse_user_set_lines(raw: DataFrame) -> DataFrame:
     parsed = raw.withColumn("_tok", tokens)
     tag = F.element_at("_tok", 1)
     rest = non_empty(F.slice("_tok", 2, F.greatest(F.size("_tok"), F.lit(1))))
-    valid_tag = tag.rlike(r"^[Uu][0-9]+$") & F.substring(tag, 2, 1_000_000).try_cast("bigint").isNotNull()
+    valid_tag = tag.rlike(r"^[Uu][0-9]+$") & F.substring(tag, F.lit(2), F.length(tag)).try_cast("bigint").isNotNull()
     parsed = parsed.withColumn("_rest", rest).withColumn(
         "reason",
         F.when(F.col("line").isNull() | ~F.coalesce(valid_tag, F.lit(False)), F.lit("bad_tag"))
@@ -152,7 +152,7 @@ def parse_user_set_lines(raw: DataFrame) -> DataFrame:
     )
     return (
         parsed.withColumn(
-            "user_id", F.when(F.col("reason").isNull(), F.substring(tag, 2, 1_000_000).cast("bigint"))
+            "user_id", F.when(F.col("reason").isNull(), F.substring(tag, F.lit(2), F.length(tag)).cast("bigint"))
         )
         .withColumn("movies", F.when(F.col("reason").isNull(), to_sorted_ids(F.col("_rest"))))
         .drop("_tok", "_rest")

@@ -15,7 +15,11 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from lodestone.operators.agglomerative import agglomerate
+from lodestone.operators.joins import pairs_within_groups
+from lodestone.operators.matrix import partial_products
 from lodestone.plans import clustering_jobs, factorization_jobs, itemset_jobs, matrix_jobs, similarity_jobs
 
 DECIMAL = re.compile(r"^[+-]?[0-9]+$")
@@ -286,7 +290,7 @@ def brute_centroid_linkage(ids, x, k):
 def test_document_hierarchy_matches_naive_merging(spark, small):
     ids, x = unit_vectors(small)
     steps, _ = brute_centroid_linkage(ids, x, 1)
-    got = [(r.left_id, r.right_id, round(r.distance, 9), r.size) for r in clustering_jobs.agglomerative_merges(spark, small).orderBy("step").collect()]
+    got = [(r.left_id, r.right_id, round(r.distance, 9), r.size) for r in agglomerate(clustering_jobs.document_points(spark, small), 1).merges.orderBy("step").collect()]
     assert got == steps
 
 
@@ -294,7 +298,8 @@ def test_cluster_members_partition_documents(spark, small):
     ids, x = unit_vectors(small)
     _, clusters = brute_centroid_linkage(ids, x, 5)
     expected = {name: sorted(int(ids[i]) for i in members) for name, members in clusters.items()}
-    got = {r.cluster_id: r.members for r in clustering_jobs.cluster_members(spark, small).collect()}
+    rows = agglomerate(clustering_jobs.document_points(spark, small), 5).assignments.collect()
+    got = {c: sorted(r.id for r in rows if r.cluster_id == c) for c in {r.cluster_id for r in rows}}
     assert got == expected
 
 
@@ -379,6 +384,27 @@ def test_ratings_upsert_is_idempotent(spark, small, out_dir):
     assert len(first) == len(expected)
 
 
+def test_ratings_upsert_takes_later_deliveries(spark, small, out_dir):
+    raw = spark.read.parquet(f"{small}/ratings.parquet")
+    split = F.pmod(F.xxhash64("user_id", "movie_id", "rated_at"), F.lit(2))
+    raw.where(split == 0).write.parquet(f"{out_dir}/half/ratings.parquet")
+    half = factorization_jobs.ratings_upsert_job(spark, f"{out_dir}/half", f"{out_dir}/table").count()
+    whole = sorted(factorization_jobs.ratings_upsert_job(spark, small, f"{out_dir}/table").collect())
+    again = sorted(factorization_jobs.ratings_upsert_job(spark, small, f"{out_dir}/table").collect())
+    assert half < len(whole)
+    assert whole == again == sorted(factorization_jobs.ratings_upsert_job(spark, small, f"{out_dir}/once").collect())
+
+
+def test_hot_keys_are_split_on_both_sides(spark):
+    a = [(i, i % 3, i + 1) for i in range(40)] + [(1, 9, 5)]
+    b = [(k, j, j - 2) for k in range(3) for j in range(2)] + [(9, j, j) for j in range(30)]
+    left, right = (spark.createDataFrame(x, "row_id long, col_id long, value long") for x in (a, b))
+    whole, split = (sorted(partial_products(left, right, salted, 4).collect()) for salted in (False, True))
+    assert whole == split
+    pairs = pairs_within_groups(spark.createDataFrame([(i % 2, i) for i in range(30)], "k int, id long"), ["k"], "id", hot_rows=4)
+    assert sorted((r.a, r.b) for r in pairs.collect()) == [(x, y) for x in range(30) for y in range(x + 2, 30, 2)]
+
+
 def test_customer_similarity_has_no_cross_product(spark, small):
     plan = similarity_jobs.similar_customers_by_parts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
