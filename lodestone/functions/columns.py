@@ -51,6 +51,16 @@ def to_sorted_ids(tokens: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(tokens, lambda t: t.cast("bigint"))))
 
 
+def exact_sum(value: str | Column) -> Column:
+    """Sum of 64-bit integers that fails only if the total itself overflows.
+
+    Partial sums are wider than 64 bits, so the outcome doesn't depend on how
+    the rows are partitioned.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value.cast("decimal(28,0)")).cast("bigint")
+
+
 def digest_order(seed: int, id_col: Column) -> Column:
     """Lower-case MD5 hex of the decimal seed followed by the decimal id.
 

@@ -14,7 +14,8 @@ Ratings are cells ``(user_id, movie_id, rating)``; factors are rows
   (f×f numbers) and applied as literals.  The full-matrix RMSE uses
   ``Σ(u·v)² = Σ_pq (UᵀU)_pq (VᵀV)_pq``, so no user × movie product is formed.
 
-Each iteration checkpoints both factor tables.
+Both take their RMSE from the sums of the movie half-step, so an iteration joins
+the ratings to factors twice and never just to score them.  Each iteration checkpoints both factor tables.
 """
 
 from __future__ import annotations
@@ -65,10 +66,10 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def _sums(cells: DataFrame, own: str, other_factors: DataFrame, other: str, rank: int, rows: int | None) -> DataFrame:
-    """Per ``own`` id: ``G_pq = Σ v_p v_q`` and ``b_p = Σ r v_p`` over its cells."""
+    """Per ``own`` id: ``G_pq = Σ v_p v_q``, ``b_p = Σ r v_p``, ``Σ r²`` and the count over its cells."""
     f = broadcast_if_small(other_factors.select(other, F.col("features").alias("_v")), rows=rows)
     joined = cells.select(own, other, "rating").join(f, other)
-    aggs = []
+    aggs = [F.sum(F.col("rating") * F.col("rating")).alias("_rr"), F.count("*").alias("_cells")]
     for p in range(rank):
         aggs.append(F.sum(F.col("rating") * F.col("_v")[p]).alias(f"_b{p}"))
         for q in range(rank):
@@ -91,7 +92,8 @@ def coordinate_sweep(
     ``x_s = (b_s − Σ_{k≠s} x_k G_sk) / G_ss`` for s in order, later
     coordinates seeing the new earlier ones; a zero denominator keeps the
     old value, and with ``freeze_zero`` an entry that is exactly 0 is never
-    changed.  Rows without cells keep their old factors.
+    changed.  Rows without cells keep their old factors.  ``cells`` and
+    ``squared_error`` tell how well the new row fits its own cells.
     """
     sums = _sums(cells, own, other_factors, other, rank, other_rows)
     cur = own_factors.select(own, "features").join(sums, own, "left")
@@ -106,7 +108,17 @@ def coordinate_sweep(
         if freeze_zero:
             new = F.when(x[s] == 0, x[s]).otherwise(new)
         x[s] = new
-    return cur.select(own, F.array(*x).alias("features"))
+    fitted = cur.select(own, F.array(*x).alias("features"), *[c for c in sums.columns if c != own])
+    y = [F.col("features")[p] for p in range(rank)]
+    error = F.col("_rr")
+    for p in range(rank):
+        error = error - 2 * y[p] * F.col(f"_b{p}")
+        for q in range(rank):
+            error = error + y[p] * y[q] * F.col(f"_g{p}_{q}")
+    return fitted.select(
+        own, "features", F.coalesce("_cells", F.lit(0)).alias("cells"),
+        F.greatest(F.coalesce(error, F.lit(0.0)), F.lit(0.0)).alias("squared_error"),
+    )
 
 
 def predict(cells: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -138,7 +150,7 @@ def ridge_solve(
 
     ``n`` is the row count of the fixed side, ``Yᵀ r_i`` sums over the
     row's rated cells only (missing cells are 0), and ids without cells get
-    the zero vector.
+    the zero vector.  ``fit`` is ``Σ_j r_ij·(x_i·y_j)`` over those cells.
     """
     n = fixed.count() if fixed_rows is None else fixed_rows
     g = gram_matrix(fixed, rank) if fixed_gram is None else fixed_gram
@@ -159,27 +171,25 @@ def ridge_solve(
         for q in range(rank):
             expr = expr + F.lit(float(inv[p, q])) * bs[q]
         feats.append(expr)
-    return rows.select(own, F.array(*feats).alias("features"))
+    solved = rows.select(own, F.array(*feats).alias("features"), F.array(*bs).alias("_b"))
+    return solved.select(own, "features", dot(F.col("features"), F.col("_b")).alias("fit"))
 
 
-def rmse_full(
-    cells: DataFrame, users: DataFrame, items: DataFrame, rank: int, n_users: int, n_items: int,
-    user_gram: np.ndarray | None = None, item_gram: np.ndarray | None = None,
-) -> float:
+def rmse_full(cells: DataFrame, users: DataFrame, items: DataFrame, rank: int, n_users: int, n_items: int) -> float:
     """RMSE over all ``n_users × n_items`` cells, missing ratings as 0.
 
-    ``SSE = ΣR² − 2·ΣR·pred + Σ_pq (UᵀU)_pq (VᵀV)_pq``; Gram matrices the
-    caller already holds are reused.
+    ``SSE = ΣR² − 2·ΣR·pred + Σ_pq (UᵀU)_pq (VᵀV)_pq``.
     """
     p = predict(cells, users, items)
     row = p.agg(
         F.sum(F.col("rating") * F.col("rating")).alias("rr"), F.sum(F.col("rating") * F.col("prediction")).alias("rp")
     ).first()
-    gu = gram_matrix(users, rank) if user_gram is None else user_gram
-    gv = gram_matrix(items, rank) if item_gram is None else item_gram
-    sse = (row["rr"] or 0.0) - 2.0 * (row["rp"] or 0.0) + float(np.sum(gu * gv))
-    cells_n = n_users * n_items
-    return float(np.sqrt(max(sse, 0.0) / cells_n)) if cells_n else float("nan")
+    return _full_error(row["rr"], row["rp"], gram_matrix(users, rank), gram_matrix(items, rank), n_users * n_items)
+
+
+def _full_error(squares: float | None, fit: float | None, user_gram: np.ndarray, item_gram: np.ndarray, n: int) -> float:
+    sse = (squares or 0.0) - 2.0 * (fit or 0.0) + float(np.sum(user_gram * item_gram))
+    return float(np.sqrt(max(sse, 0.0) / n)) if n else float("nan")
 
 
 _TRACE = T.StructType([T.StructField("iteration", T.IntegerType()), T.StructField("rmse", T.DoubleType())])
@@ -198,6 +208,8 @@ def uv_decompose(
     Factors start as all ones unless given.
     """
     spark = cells.sparkSession
+    negative = cut_lineage(cells.select(USER, ITEM, "rating").where(F.col("rating") < 0))
+    untrained = not negative.isEmpty()
     train = cut_lineage(cells.select(USER, ITEM, "rating").where(F.col("rating") > 0))
     u = cut_lineage(users if users is not None else ones_factors(train.select(USER).distinct(), USER, rank))
     v = cut_lineage(items if items is not None else ones_factors(train.select(ITEM).distinct(), ITEM, rank))
@@ -206,8 +218,12 @@ def uv_decompose(
     for _ in range(iterations):
         u = cut_lineage(coordinate_sweep(train, u, USER, v, ITEM, rank, other_rows=n_v))
         v = cut_lineage(coordinate_sweep(train, v, ITEM, u, USER, rank, freeze_zero=True, other_rows=n_u))
-        trace.append(rmse_observed(cells.select(USER, ITEM, "rating"), u, v).first()["rmse"])
-    return FactorModel(u, v, _trace_frame(spark, trace))
+        n, error = v.agg(F.sum("cells"), F.sum("squared_error")).first()
+        if untrained:
+            scored = rmse_observed(negative, u, v).first()
+            n, error = n + scored["cells"], error + scored["cells"] * (scored["rmse"] or 0.0) ** 2
+        trace.append((error / n) ** 0.5 if n else float("nan"))
+    return FactorModel(u.select(USER, "features"), v.select(ITEM, "features"), _trace_frame(spark, trace))
 
 
 def als(
@@ -216,17 +232,23 @@ def als(
     iterations: int = 10,
     reg: float = 0.01,
     items: DataFrame | None = None,
+    shape: tuple[int, int] | None = None,
 ) -> FactorModel:
     """Alternating ridge regression on the full matrix (missing cells as 0).
 
-    Users and items are those with a cell.  Item factors start at
+    Users and items are those with a cell, or 1 to m and 1 to n for a declared
+    ``shape`` (m, n); those without a cell count in the ridge and the error, and
+    their factors become zero when solved.  Item factors start at
     :func:`skewed_start` unless given; each iteration solves all users, then
     all items with the new users, then scores the full-matrix RMSE.
     """
     spark = cells.sparkSession
     r = cut_lineage(cells.select(USER, ITEM, "rating"))
-    user_ids = cut_lineage(r.select(USER).distinct())
-    item_ids = cut_lineage(r.select(ITEM).distinct())
+    if shape is None:
+        user_ids, item_ids = cut_lineage(r.select(USER).distinct()), cut_lineage(r.select(ITEM).distinct())
+    else:
+        user_ids, item_ids = (spark.range(1, n + 1).toDF(side) for n, side in zip(shape, (USER, ITEM)))
+    squares = r.agg(F.sum(F.col("rating") * F.col("rating"))).first()[0]
     n_u, n_v = user_ids.count(), item_ids.count()
     v = cut_lineage(items if items is not None else skewed_start(item_ids, ITEM, rank))
     gv = gram_matrix(v, rank)
@@ -237,5 +259,5 @@ def als(
         gu = gram_matrix(u, rank)
         v = cut_lineage(ridge_solve(r, item_ids, ITEM, u, USER, rank, reg, fixed_rows=n_u, fixed_gram=gu))
         gv = gram_matrix(v, rank)
-        trace.append(rmse_full(r, u, v, rank, n_u, n_v, gu, gv))
-    return FactorModel(u, v, _trace_frame(spark, trace))
+        trace.append(_full_error(squares, v.agg(F.sum("fit")).first()[0], gu, gv, n_u * n_v))
+    return FactorModel(u.select(USER, "features"), v.select(ITEM, "features"), _trace_frame(spark, trace))

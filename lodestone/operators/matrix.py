@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import exact_sum
 from lodestone.operators.joins import DEFAULT_HOT_ROWS, hot_keys
 
 
@@ -76,7 +77,7 @@ def partial_products(
 
 def sum_products(products: DataFrame) -> DataFrame:
     """Phase two: ``C[i,j] = sum_k`` of the partial products (zeros kept)."""
-    return products.groupBy("row_id", "col_id").agg(F.sum("product").cast("bigint").alias("value"))
+    return products.groupBy("row_id", "col_id").agg(exact_sum("product").alias("value"))
 
 
 def matmul(a: DataFrame, b: DataFrame, salted: bool = False, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

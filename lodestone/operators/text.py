@@ -39,14 +39,16 @@ def by_document(counts: DataFrame, doc: str = "doc_id") -> DataFrame:
     return counts.repartition(doc)
 
 
-def document_frequency(counts: DataFrame, doc: str = "doc_id", term: str = "term", tf: str = "tf") -> DataFrame:
+def document_frequency(
+    counts: DataFrame, doc: str = "doc_id", term: str = "term", tf: str = "tf", n_docs: int | None = None
+) -> DataFrame:
     """``(term, df, idf)`` with ``idf = log2((N+1)/(df+1))``.
 
-    ``N`` is the number of documents with a positive count; ``df`` the
-    number of such documents holding the term.
+    ``N`` is ``n_docs``, by default the number of documents with a positive
+    count; ``df`` the number of such documents holding the term.
     """
     positive = counts.where(F.col(tf) > 0)
-    n_docs = positive.select(doc).distinct().count()
+    n_docs = positive.select(doc).distinct().count() if n_docs is None else n_docs
     return (
         positive.groupBy(term)
         .agg(F.count("*").alias("df"))

@@ -14,6 +14,7 @@ from lodestone.operators import factorization as fz
 from lodestone.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from lodestone.session import cut_lineage, load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
+from lodestone.sources.text_files import read_rating_files
 
 UV_RANK = 2
 ALS_RANK = 4
@@ -26,9 +27,13 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_ratings(spark, data_dir).rows.select("user_id", "movie_id", "rating")
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rating matrix cells, one latest valid rating per user and movie."""
-    return current_ratings(spark, data_dir)
+def read_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current rating matrix cells, one latest valid rating per user and movie.
+
+    Invalid rows are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "read_ratings")
+    return readers.read_ratings(spark, data_dir).keep_quarantine(f"{out}/quarantine").select("user_id", "movie_id", "rating")
 
 
 def _sides(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def uv_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One UV row sweep against all-ones movie factors (rank 2)."""
     r = current_ratings(spark, data_dir)
     u, v = _uv_start(r)
-    return fz.coordinate_sweep(r, u, "user_id", v, "movie_id", UV_RANK)
+    return fz.coordinate_sweep(r, u, "user_id", v, "movie_id", UV_RANK).select("user_id", "features")
 
 
 def uv_update_cols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def uv_update_cols(spark: SparkSession, data_dir: str) -> DataFrame:
     r = cut_lineage(current_ratings(spark, data_dir))
     u, v = _uv_start(r)
     u1 = cut_lineage(fz.coordinate_sweep(r, u, "user_id", v, "movie_id", UV_RANK))
-    return fz.coordinate_sweep(r, v, "movie_id", u1, "user_id", UV_RANK, freeze_zero=True)
+    return fz.coordinate_sweep(r, v, "movie_id", u1, "user_id", UV_RANK, freeze_zero=True).select("movie_id", "features")
 
 
 def rmse_observed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +136,8 @@ def als_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ALS half-step: every user's ridge solution against the movie start."""
     r = cut_lineage(current_ratings(spark, data_dir))
     items = fz.skewed_start(r.select("movie_id").distinct(), "movie_id", ALS_RANK)
-    return fz.ridge_solve(r, r.select("user_id").distinct(), "user_id", items, "movie_id", ALS_RANK, REG)
+    solved = fz.ridge_solve(r, r.select("user_id").distinct(), "user_id", items, "movie_id", ALS_RANK, REG)
+    return solved.select("user_id", "features")
 
 
 def rmse_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +176,18 @@ def als_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return trace
 
 
+def als_from_files(spark: SparkSession, path: str, shape: tuple[int, int], out_dir: str | None = None) -> DataFrame:
+    """RMSE trace of rank-4 ALS on ``i,j,v`` rating files of a declared shape.
+
+    Users and movies without ratings belong to the matrix too.  Lines that don't
+    parse are written to ``quarantine/`` under ``out_dir``, an index outside the
+    shape is an error.
+    """
+    out = out_dir or work_dir(spark, "als_from_files")
+    cells = read_rating_files(spark, path, shape).keep_quarantine(f"{out}/quarantine")
+    return fz.als(cells.toDF("user_id", "movie_id", "rating"), ALS_RANK, ITERATIONS, REG, shape=shape).trace
+
+
 def customer_part_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1-to-5 rating per (customer, part): ceil(mean quantity / 10)."""
     li = load_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")

@@ -24,9 +24,13 @@ def _frequent(baskets: DataFrame, support: float, items: str = "items", max_size
     return its.apriori(baskets, thresholds, items, max_size=max_size)
 
 
-def read_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid baskets of distinct sorted item ids, one row per basket id."""
-    return _baskets(spark, data_dir).select("basket_id", "items", "n_items", "closed_at")
+def read_basket_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid baskets of distinct sorted item ids, one row per basket id.
+
+    Rejected lines are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "read_basket_lines")
+    return readers.read_basket_lines(spark, data_dir).keep_quarantine(f"{out}/quarantine").select("basket_id", "items", "n_items", "closed_at")
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,13 @@ def _operands(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
-def read_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean summed value per (matrix, row, column), with its entry count."""
-    return _clean_cells(spark, data_dir).rows
+def read_matrix_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean summed value per (matrix, row, column), with its entry count.
+
+    Rejected rows are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "read_matrix_cells")
+    return _clean_cells(spark, data_dir).keep_quarantine(f"{out}/quarantine")
 
 
 def matrix_cells_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +40,20 @@ def matrix_cells_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both matrices with row and column indices swapped."""
-    return mx.transpose(read_matrix_cells(spark, data_dir).select("matrix", "row_id", "col_id", "value")).select(
+    return mx.transpose(_clean_cells(spark, data_dir).rows.select("matrix", "row_id", "col_id", "value")).select(
         "matrix", "row_id", "col_id", "value"
     )
 
 
 def partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every partial product ``A[i,k]·B[k,j]`` over a shared inner index."""
-    a, b = _operands(read_matrix_cells(spark, data_dir))
+    a, b = _operands(_clean_cells(spark, data_dir).rows)
     return mx.partial_products(a, b, salted=True)
 
 
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``C = A·B`` as a cell table, cancelled zeros kept."""
-    a, b = _operands(read_matrix_cells(spark, data_dir))
+    a, b = _operands(_clean_cells(spark, data_dir).rows)
     return mx.matmul(a, b, salted=True)
 
 

@@ -29,9 +29,13 @@ def user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_user_set_lines(spark, data_dir).rows
 
 
-def read_user_set_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sorted movie set per user, merged over the user's valid lines."""
-    return user_sets(spark, data_dir).select("user_id", "movies", "n_movies")
+def read_user_set_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One sorted movie set per user, merged over the user's valid lines.
+
+    Rejected lines are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "read_user_set_lines")
+    return readers.read_user_set_lines(spark, data_dir).keep_quarantine(f"{out}/quarantine").select("user_id", "movies", "n_movies")
 
 
 def invert_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from lodestone.operators import text as tx
 from lodestone.operators.joins import broadcast_if_small
-from lodestone.session import load_table, ship_package
+from lodestone.session import load_table, ship_package, work_dir
 from lodestone.sources import readers
 
 
@@ -26,9 +26,13 @@ def unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.unit_tfidf(word_counts(spark, data_dir))
 
 
-def read_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One positive count per (document, word) with the corpus header figures."""
-    counts = readers.read_word_counts(spark, data_dir).rows.cache()
+def read_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One positive count per (document, word) with the corpus header figures.
+
+    Negative totals are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "read_word_counts")
+    counts = readers.read_word_counts(spark, data_dir).keep_quarantine(f"{out}/quarantine")
     figures = counts.agg(F.countDistinct("doc_id").alias("d"), F.countDistinct("word_id").alias("w")).first()
     return counts.select(
         "doc_id", "word_id", "count", F.lit(figures["d"]).cast("bigint").alias("n_docs"),

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_DIRS: dict[int, str] = {}
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+def load_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, with ``schema`` if declared.
 
     Column pruning and filter pushdown happen in the scan when callers
     select and filter lazily afterwards.
     """
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.columns import (
     all_decimal,
+    exact_sum,
     is_decimal_integer,
     non_empty,
     split_tokens,
@@ -30,6 +31,22 @@ class Parsed:
     rows: DataFrame
     quarantine: DataFrame
 
+    def keep_quarantine(self, path: str) -> DataFrame:
+        """Write the rejected rows to ``path`` as Parquet and return the clean ones."""
+        self.quarantine.write.mode("overwrite").parquet(path)
+        return self.rows
+
+
+# Columns of the raw tables.  A table that stores another type under one of these
+# names fails to read instead of being converted silently.
+MATRIX_CELLS = "entry_id bigint, matrix string, row_id bigint, col_id bigint, value bigint, written_at timestamp_ntz"
+BASKET_LINES = "basket_id bigint, store_id int, closed_at timestamp_ntz, received_at timestamp_ntz, line string"
+USER_SET_LINES = "line_no bigint, line string"
+WORD_COUNTS = "doc_id bigint, word_id bigint, count bigint"
+RATINGS = (
+    "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz, source string"
+)
+
 
 # --------------------------------------------------------------------------- matrix cells
 
@@ -56,14 +73,14 @@ def clean_matrix_cells(raw: DataFrame) -> Parsed:
         .agg(F.first("value").alias("value"))
     )
     rows = entries.groupBy(*coord).agg(
-        F.sum("value").cast("bigint").alias("value"), F.count("*").alias("entries")
+        exact_sum("value").alias("value"), F.count("*").alias("entries")
     )
     return Parsed(rows, quarantine)
 
 
 def read_matrix_cells(spark: SparkSession, data_dir: str) -> Parsed:
     """Read ``matrix_cells`` and clean it with :func:`clean_matrix_cells`."""
-    return clean_matrix_cells(load_table(spark, data_dir, "matrix_cells"))
+    return clean_matrix_cells(load_table(spark, data_dir, "matrix_cells", MATRIX_CELLS))
 
 
 def last_written_cells(raw: DataFrame) -> DataFrame:
@@ -127,7 +144,7 @@ def clean_basket_lines(raw: DataFrame) -> Parsed:
 
 def read_basket_lines(spark: SparkSession, data_dir: str) -> Parsed:
     """Read ``basket_lines`` and parse it with :func:`clean_basket_lines`."""
-    return clean_basket_lines(load_table(spark, data_dir, "basket_lines"))
+    return clean_basket_lines(load_table(spark, data_dir, "basket_lines", BASKET_LINES))
 
 
 # --------------------------------------------------------------------------- user sets
@@ -180,7 +197,7 @@ def clean_user_set_lines(raw: DataFrame) -> Parsed:
 
 def read_user_set_lines(spark: SparkSession, data_dir: str) -> Parsed:
     """Read ``user_set_lines`` and parse it with :func:`clean_user_set_lines`."""
-    return clean_user_set_lines(load_table(spark, data_dir, "user_set_lines"))
+    return clean_user_set_lines(load_table(spark, data_dir, "user_set_lines", USER_SET_LINES))
 
 
 # --------------------------------------------------------------------------- word counts
@@ -192,13 +209,13 @@ def clean_word_counts(raw: DataFrame, doc: str = "doc_id", word: str = "word_id"
     Every row adds, repeats included.  Totals of 0 are absent; negative
     totals are quarantined.
     """
-    totals = raw.groupBy(doc, word).agg(F.sum(count).cast("bigint").alias("count"))
+    totals = raw.groupBy(doc, word).agg(exact_sum(count).alias("count"))
     return Parsed(totals.where(F.col("count") > 0), totals.where(F.col("count") < 0))
 
 
 def read_word_counts(spark: SparkSession, data_dir: str) -> Parsed:
     """Read ``word_counts`` and clean it with :func:`clean_word_counts`."""
-    return clean_word_counts(load_table(spark, data_dir, "word_counts"))
+    return clean_word_counts(load_table(spark, data_dir, "word_counts", WORD_COUNTS))
 
 
 # --------------------------------------------------------------------------- ratings
@@ -242,4 +259,4 @@ def clean_ratings(raw: DataFrame) -> Parsed:
 
 def read_ratings(spark: SparkSession, data_dir: str) -> Parsed:
     """Read ``ratings`` and reduce it with :func:`clean_ratings`."""
-    return clean_ratings(load_table(spark, data_dir, "ratings"))
+    return clean_ratings(load_table(spark, data_dir, "ratings", RATINGS))

@@ -302,3 +302,29 @@ def test_kmeans_from_given_seeds(spark):
     assert nnz == [[3, 3, 4], [4, 4, 2], [4, 4, 2]]
     final = [r.cluster_id for r in res.assignments.orderBy("id").collect()]
     assert final == [0, 1, 1, 1, 2, 2, 0, 0]
+
+
+def test_kmeans_with_joined_centroids_gives_the_same_clusters(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, f"d{d}", float(rng.random())) for i in range(60) for d in rng.choice(12, 4, replace=False)]
+    pts = tx.l2_normalize(spark.createDataFrame(rows, "id long, dim string, weight double"), "id")
+    matrix, joined = km.kmeans(pts, 4), km.kmeans(pts, 4, max_cells=0)
+    assert matrix.iterations == joined.iterations
+    assert sorted(tuple(r)[:2] for r in matrix.assignments.collect()) == sorted(tuple(r)[:2] for r in joined.assignments.collect())
+    centroids = [{(r.cluster_id, r.dim): round(r.weight, 9) for r in m.centroids.collect()} for m in (matrix, joined)]
+    assert centroids[0] == centroids[1]
+    traces = [[(*r[:4], round(r.shift, 9)) for r in sorted(m.trace.collect())] for m in (matrix, joined)]
+    assert traces[0] == traces[1]
+
+
+def test_kmeans_without_points(spark):
+    res = km.kmeans(spark.createDataFrame([], "id long, dim long, weight double"), 3)
+    assert res.assignments.count() == res.centroids.count() == 0
+
+
+def test_uv_rmse_is_that_of_the_predictions(spark):
+    rows = [(1, 1, 5.0), (1, 2, -2.0), (2, 1, 3.0), (2, 3, 1.0), (3, 2, 4.0), (3, 3, 0.0)]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = fz.uv_decompose(cells, 2, 3)
+    direct = fz.rmse_observed(cells, model.users, model.items).first().rmse
+    assert model.trace.where("iteration = 3").first().rmse == pytest.approx(direct, abs=1e-9)
