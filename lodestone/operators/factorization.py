@@ -65,9 +65,15 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _shared(factors: DataFrame, key: str, rank: int, rows: int | None) -> DataFrame:
+    """Factors ``(key, _v)`` to join to ratings, broadcast where they are small."""
+    size = None if rows is None else rows * (rank + 2) * 8
+    return broadcast_if_small(factors.select(key, F.col("features").alias("_v")), size)
+
+
 def _sums(cells: DataFrame, own: str, other_factors: DataFrame, other: str, rank: int, rows: int | None) -> DataFrame:
     """Per ``own`` id: ``G_pq = Σ v_p v_q``, ``b_p = Σ r v_p``, ``Σ r²`` and the count over its cells."""
-    f = broadcast_if_small(other_factors.select(other, F.col("features").alias("_v")), rows=rows)
+    f = _shared(other_factors, other, rank, rows)
     joined = cells.select(own, other, "rating").join(f, other)
     aggs = [F.sum(F.col("rating") * F.col("rating")).alias("_rr"), F.count("*").alias("_cells")]
     for p in range(rank):
@@ -156,7 +162,7 @@ def ridge_solve(
     g = gram_matrix(fixed, rank) if fixed_gram is None else fixed_gram
     a = g + reg * n * np.eye(rank)
     inv = np.linalg.inv(a)
-    f = broadcast_if_small(fixed.select(other, F.col("features").alias("_v")), rows=fixed_rows)
+    f = _shared(fixed, other, rank, n)
     b = (
         cells.select(own, other, "rating")
         .join(f, other)

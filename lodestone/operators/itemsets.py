@@ -151,7 +151,7 @@ class Thresholds:
     def apply(self, df: DataFrame) -> DataFrame:
         if self.table is None:
             return df.where(F.col("support") >= F.lit(self.constant))
-        joined = df.join(F.broadcast(self.table), GROUP)
+        joined = df.join(broadcast_if_small(self.table), GROUP)
         return joined.where(F.col("support") >= F.col("min_count")).drop("min_count")
 
 

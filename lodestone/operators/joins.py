@@ -8,30 +8,42 @@ rows are dealt over the grid's rows and its right rows over the columns, and
 each cell joins one share of either.  No task meets more than a bounded number
 of rows from each side, however hot the key.
 
-``broadcast_if_small`` broadcasts a side only after counting it.
+``broadcast_if_small`` broadcasts a side only after measuring it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows of one key that a single task takes from each side before the key is split.
 DEFAULT_HOT_ROWS = 4_000
-# Rows a side may have to be broadcast by broadcast_if_small.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes of values that broadcast_if_small sends to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows.
+def _width(field: T.StructField) -> Column:
+    """Bytes of a column's value; array elements count as numbers."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(field.dataType, T.ArrayType):
+        return F.coalesce(F.size(value), F.lit(0)) * 8 + 8
+    return F.lit(8)
 
-    The count is taken unless the caller already knows it.  Above the bound
-    the plain DataFrame is returned and Spark shuffles both sides.
+
+def broadcast_if_small(df: DataFrame, size: int | None = None, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of ``df`` when its values take at most ``max_bytes``.
+
+    The size is measured unless the caller knows it.  Above the bound the plain
+    DataFrame is returned and Spark picks the join.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    if size is None:
+        size = df.agg(F.sum(sum((_width(f) for f in df.schema), F.lit(0)))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:

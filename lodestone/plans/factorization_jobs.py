@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestone.operators import factorization as fz
-from lodestone.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.session import cut_lineage, load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
 from lodestone.sources.text_files import read_rating_files
@@ -20,6 +20,8 @@ UV_RANK = 2
 ALS_RANK = 4
 ITERATIONS = 10
 REG = 0.01
+# Items whose factors are scored in one pass over the users.
+MAX_CHUNK_ITEMS = 1_000_000
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +226,7 @@ _RECS = T.StructType(
 
 
 def top_unseen(
-    users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, max_items: int = DEFAULT_BROADCAST_ROWS
+    users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, max_items: int = MAX_CHUNK_ITEMS
 ) -> DataFrame:
     """Per user, the ``k`` best-scoring items the user has not seen.
 

@@ -84,26 +84,29 @@ def _similar_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return sim.similar_sets(parsed.rows, "user_id", "movies").neighbors, parsed.quarantine
 
 
-def similar_users_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def similar_users_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Parse set lines, find each user's five most similar users, write them as text.
 
     Writes ``quarantine/`` (invalid lines), ``neighbors/`` (the result table)
-    and ``text/`` (``U<user>:U<a>,...`` lines ordered by user) under
-    ``out_dir`` and returns the result table.
+    and ``text/`` (``U<user>:U<a>,...`` lines ordered by user, over parts that
+    follow one another or in a ``single_file``) under ``out_dir`` and returns
+    the result table.
     """
     out = out_dir or work_dir(spark, "similar_users_job")
     neighbors, quarantine = _similar_users(spark, data_dir)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     neighbors.write.mode("overwrite").parquet(f"{out}/neighbors")
     result = spark.read.parquet(f"{out}/neighbors")
-    writers.write_neighbors(result, f"{out}/text", "user_id")
+    writers.write_neighbors(result, f"{out}/text", "user_id", single_file)
     return result.select("user_id", "rank", "neighbor_id", "jaccard")
 
 
 def write_neighbors_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``U<user>:U<a>,U<b>,...`` lines of the similar-users job, read back."""
     out = work_dir(spark, "write_neighbors_text")
-    similar_users_job(spark, data_dir, out)
+    similar_users_job(spark, data_dir, out, single_file=True)
     return writers.read_lines(spark, f"{out}/text")
 
 

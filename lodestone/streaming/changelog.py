@@ -49,12 +49,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def changelog_sink(path: str, after: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``.
+
+    ``after`` gets the written rows, so the batch's state is computed once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        written = f"{path}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
         if after is not None:
-            after(batch, batch_id)
+            after(batch.sparkSession.read.parquet(written), batch_id)
 
     return write
 
