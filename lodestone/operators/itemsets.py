@@ -202,3 +202,33 @@ def son_chunk_thresholds(baskets: DataFrame, chunk: str, min_count: int, n_total
     sizes = baskets.groupBy(F.col(chunk).alias(GROUP)).agg(F.count("*").alias("_ni"))
     local = F.expr(f"({int(min_count)}L * _ni + {n_total - 1}L) div {n_total}L")
     return sizes.select(GROUP, F.greatest(local, F.lit(1)).cast("bigint").alias("min_count"))
+
+
+def association_rules(frequent: DataFrame, n: int, confidence: tuple[int, int]) -> DataFrame:
+    """Rules "baskets with the antecedent also hold the consequent" from frequent itemsets.
+
+    Each item of an itemset ``(itemset, support)`` is once the consequent, the
+    others being the antecedent, whose support is at hand because every subset of a
+    frequent itemset is frequent.  Rules reach the ``confidence``, a fraction
+    (numerator, denominator) compared in integers.  ``n`` is the number of baskets.
+    """
+    least, whole = confidence
+    antecedents = frequent.select(F.col("itemset").alias("antecedent"), F.col("support").alias("_with_antecedent"))
+    consequents = frequent.where(F.size("itemset") == 1).select(
+        F.element_at("itemset", 1).alias("consequent"), F.col("support").alias("_with_consequent")
+    )
+    split = frequent.where(F.size("itemset") > 1).select("itemset", "support", F.explode("itemset").alias("consequent"))
+    split = split.select(F.array_remove("itemset", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    rules = split.join(antecedents, "antecedent").where(F.col("support") * whole >= F.col("_with_antecedent") * least)
+    share = F.col("support") / F.col("_with_antecedent")
+    return rules.join(consequents, "consequent").select(
+        "antecedent", "consequent", "support", share.alias("confidence"), (share / (F.col("_with_consequent") / F.lit(n))).alias("lift")
+    )
+
+
+def support_in(baskets: DataFrame, itemsets: DataFrame, group: str) -> DataFrame:
+    """Exact support of given ``(_group, itemset)`` rows within the baskets of their group, 0 included."""
+    wanted = cut_lineage(itemsets.select(GROUP, "itemset").distinct())
+    b = with_group(baskets, group).select("basket_id", GROUP, "items")
+    trimmed = cut_lineage(_trim_to_frequent(b, "items", wanted.select(GROUP, F.explode("itemset").alias("item")).distinct()))
+    return count_candidates(trimmed, wanted, item_support(trimmed, "items", GROUP))

@@ -12,7 +12,7 @@ with ANSI mode on, overflow raises instead of wrapping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import exact_sum
@@ -52,27 +52,29 @@ def partial_products(
 
     With ``salted``, an inner index with more than ``hot_rows`` entries in A or
     in B is laid out as a grid: A's entries are dealt over its rows and B's over
-    its columns, so that each task gets a bounded share of either.
+    its columns, so that each task gets a bounded share of either.  Other columns of
+    A and B, which need names of their own, are kept.
     """
-    left = a.select(F.col("row_id"), F.col("col_id").alias("inner_id"), F.col("value").alias("_av"))
-    right = b.select(F.col("row_id").alias("inner_id"), F.col("col_id"), F.col("value").alias("_bv"))
+    of_a, of_b = ([c for c in m.columns if c not in ("row_id", "col_id", "value")] for m in (a, b))
+    left = a.select(F.col("row_id"), F.col("col_id").alias("inner_id"), F.col("value").alias("_av"), *of_a)
+    right = b.select(F.col("row_id").alias("inner_id"), F.col("col_id"), F.col("value").alias("_bv"), *of_b)
     if salted:
         rows = hot_keys(left, ["inner_id"], hot_rows).withColumnRenamed("_salts", "_rows")
         columns = hot_keys(right, ["inner_id"], hot_rows).withColumnRenamed("_salts", "_columns")
         grid = rows.join(columns, "inner_id", "full")
         n_rows, n_columns = F.coalesce("_rows", F.lit(1)), F.coalesce("_columns", F.lit(1))
         left = left.join(grid, "inner_id", "left").select(
-            "row_id", "inner_id", "_av", F.pmod(F.xxhash64("row_id"), n_rows).cast("int").alias("_row"),
+            "row_id", "inner_id", "_av", *of_a, F.pmod(F.xxhash64("row_id"), n_rows).cast("int").alias("_row"),
             F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("_column"),
         )
         right = right.join(grid, "inner_id", "left").select(
-            "inner_id", "col_id", "_bv", F.pmod(F.xxhash64("col_id"), n_columns).cast("int").alias("_column"),
+            "inner_id", "col_id", "_bv", *of_b, F.pmod(F.xxhash64("col_id"), n_columns).cast("int").alias("_column"),
             F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("_row"),
         )
         joined = left.join(right, ["inner_id", "_row", "_column"])
     else:
         joined = left.join(right, "inner_id")
-    return joined.select("row_id", "inner_id", "col_id", (F.col("_av") * F.col("_bv")).alias("product"))
+    return joined.select("row_id", "inner_id", "col_id", (F.col("_av") * F.col("_bv")).alias("product"), *of_a, *of_b)
 
 
 def sum_products(products: DataFrame) -> DataFrame:
@@ -89,6 +91,22 @@ def matmul(a: DataFrame, b: DataFrame, salted: bool = False, hot_rows: int = DEF
     return sum_products(partial_products(a, b, salted, hot_rows))
 
 
+def product_changes(products: DataFrame, before: DataFrame) -> DataFrame:
+    """``(day, row_id, col_id, old_value, new_value)`` of cells that dated partial products add or change.
+
+    ``products`` carry the days ``day_a`` and ``day_b`` of their two entries and
+    count from the later one; ``before`` is the product without them.  A new cell
+    has no old value; a sum that stays the same gives no row.
+    """
+    day = F.greatest("day_a", "day_b").alias("day")
+    daily = products.groupBy("row_id", "col_id", day).agg(exact_sum("product").alias("_added"))
+    so_far = Window.partitionBy("row_id", "col_id").orderBy("day")
+    total = F.sum(F.col("_added").cast("decimal(38,0)")).over(so_far) + F.coalesce("value", F.lit(0))
+    dated = daily.join(before, ["row_id", "col_id"], "left").withColumn("new_value", total.cast("bigint"))
+    dated = dated.withColumn("old_value", F.coalesce(F.lag("new_value").over(so_far), "value"))
+    return dated.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select("day", "row_id", "col_id", "old_value", "new_value")
+
+
 def gram(cells: DataFrame, id_col: str, dim_col: str, value: str, ordered: bool = False) -> DataFrame:
     """``XᵀX`` of a long-form matrix ``(id, dim, value)``: sums over ids.
 

@@ -226,7 +226,7 @@ _RECS = T.StructType(
 
 
 def top_unseen(
-    users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, max_items: int = MAX_CHUNK_ITEMS
+    users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, max_items: int = MAX_CHUNK_ITEMS, decimals: int | None = None
 ) -> DataFrame:
     """Per user, the ``k`` best-scoring items the user has not seen.
 
@@ -234,7 +234,8 @@ def top_unseen(
     chunk is broadcast to the tasks, and each task scores its batch of
     users against it with one matrix product, masks the seen items and keeps
     a partial top-k.  A window over at most ``k × chunks`` rows per user then
-    picks the final top-k.  Ties go to the smaller item id.
+    picks the final top-k.  Scores are rounded to ``decimals`` if given; ties go to
+    the smaller item id.
     """
     spark = users.sparkSession
     ship_package(spark)
@@ -255,7 +256,7 @@ def top_unseen(
                 if pdf.empty or len(ids_) == 0:
                     continue
                 u = np.vstack(pdf["u"].to_numpy())
-                scores = u @ mat_.T
+                scores = u @ mat_.T if decimals is None else np.round(u @ mat_.T, decimals)
                 out_u, out_m, out_s = [], [], []
                 for row, uid in enumerate(pdf["user_id"].to_numpy()):
                     s = scores[row].copy()
@@ -326,14 +327,8 @@ def shrunk_movie_means(train: DataFrame) -> tuple[DataFrame, float]:
     return per_movie.select("movie_id", pred.alias("prediction")), mu
 
 
-def heldout_rating_model(spark: SparkSession, data_dir: str, split: str = HELDOUT_SPLIT) -> DataFrame:
-    """Score a shrunk movie-mean model on ratings after ``split`` against plain means.
-
-    Training cells are the current ratings rated before ``split``; test
-    cells are those on or after it whose user and movie both have training
-    cells.  The baseline predicts each movie's mean training rating; the
-    model shrinks those means toward the global mean (empirical Bayes).
-    """
+def split_by_time(spark: SparkSession, data_dir: str, split: str) -> tuple[DataFrame, DataFrame]:
+    """Current ratings from before ``split``, and the later ones whose user and movie both have an earlier one."""
     cells = readers.read_ratings(spark, data_dir).rows.select("user_id", "movie_id", "rating", "rated_at")
     cells = cut_lineage(cells.withColumn("_train", F.col("rated_at") < F.lit(split).cast("timestamp_ntz")))
     train = cells.where(F.col("_train"))
@@ -342,6 +337,18 @@ def heldout_rating_model(spark: SparkSession, data_dir: str, split: str = HELDOU
         .join(train.select("user_id").distinct(), "user_id", "left_semi")
         .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
     )
+    return train, test
+
+
+def heldout_rating_model(spark: SparkSession, data_dir: str, split: str = HELDOUT_SPLIT) -> DataFrame:
+    """Score a shrunk movie-mean model on ratings after ``split`` against plain means.
+
+    Training cells are the current ratings rated before ``split``; test
+    cells are those on or after it whose user and movie both have training
+    cells.  The baseline predicts each movie's mean training rating; the
+    model shrinks those means toward the global mean (empirical Bayes).
+    """
+    train, test = split_by_time(spark, data_dir, split)
     baseline = train.groupBy("movie_id").agg(F.avg("rating").alias("_base"))
     model, _ = shrunk_movie_means(train)
     scored = test.join(baseline, "movie_id").join(model, "movie_id")
@@ -352,6 +359,64 @@ def heldout_rating_model(spark: SparkSession, data_dir: str, split: str = HELDOU
     )
 
 
+def uv_rank_selection_job(
+    spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (1, 2, 3, 4), split: str = HELDOUT_SPLIT
+) -> DataFrame:
+    """Error of the UV decomposition on later ratings for each rank, the best one marked.
+
+    Every rank is fitted to the ratings before ``split`` only.  Predictions for the
+    later ones are kept within the range of ratings.  The best rank has the lowest
+    error, ties going to the lower rank; without later ratings there is none.
+    """
+    train, test = split_by_time(spark, data_dir, split)
+    test = cut_lineage(test)
+    rows = []
+    for rank in ranks:
+        model = fz.uv_decompose(train, rank, ITERATIONS)
+        fitted = model.trace.orderBy(F.col("iteration").desc()).first()
+        guess = F.least(F.greatest("prediction", F.lit(readers.VALID_RATING_MIN)), F.lit(readers.VALID_RATING_MAX))
+        cells, error = fz.predict(test, model.users, model.items).agg(
+            F.count("*"), F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
+        ).first()
+        rows.append((rank, fitted["rmse"], cells, error))
+    best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0]), default=None)
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows], "rank int, train_rmse double, test_cells long, test_rmse double, best boolean"
+    )
+
+
+def recommendation_backtest_job(spark: SparkSession, data_dir: str, k: int = 10, split: str = HELDOUT_SPLIT) -> DataFrame:
+    """How many later ratings the top recommendations of ALS and of plain popularity would have found.
+
+    Both models see only the ratings before ``split`` and recommend ``k`` movies,
+    not rated by then, to every user with a later rating.  Popularity is a model with
+    one factor: the number of ratings of a movie.
+    """
+    train, test = split_by_time(spark, data_dir, split)
+    test = cut_lineage(test.select("user_id", "movie_id"))
+    asked = cut_lineage(test.select("user_id").distinct())
+    seen = train.join(asked, "user_id", "left_semi").groupBy("user_id").agg(F.array_sort(F.collect_list("movie_id")).alias("seen"))
+    fitted = fz.als(train, ALS_RANK, ITERATIONS, REG)
+    counts = train.groupBy("movie_id").agg(F.array(F.count("*").cast("double")).alias("features"))
+    models = {
+        "als": (fitted.users.join(asked, "user_id", "left_semi"), fitted.items),
+        "popular": (fz.ones_factors(asked, "user_id", 1), counts),
+    }
+    offered = None
+    for name, (users, items) in models.items():
+        top = top_unseen(users, items, seen, k, decimals=9).select(F.lit(name).alias("model"), "user_id", "movie_id")
+        offered = top if offered is None else offered.unionByName(top)
+    found = offered.join(test.withColumn("_hit", F.lit(1)), ["user_id", "movie_id"], "left")
+    per_model = found.groupBy("model").agg(F.count("*").alias("recommended"), F.count("_hit").alias("hits"))
+    names = spark.createDataFrame([(name,) for name in models], "model string")
+    rows = names.join(per_model, "model", "left").na.fill(0, ["recommended", "hits"])
+    rows = rows.withColumn("users", F.lit(asked.count())).withColumn("test_cells", F.lit(test.count()))
+    return rows.select(
+        "model", F.col("users").cast("long"), "recommended", F.col("test_cells").cast("long"), "hits",
+        F.try_divide("hits", "recommended").alias("precision"), F.try_divide("hits", "test_cells").alias("recall"),
+    )
+
+
 def ratings_upsert_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_unit: str = "month"
 ) -> DataFrame:

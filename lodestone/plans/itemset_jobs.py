@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.columns import trim_ws
 from lodestone.operators import itemsets as its
 from lodestone.operators.joins import broadcast_if_small
-from lodestone.session import load_table, work_dir
+from lodestone.session import cut_lineage, load_table, work_dir
 from lodestone.sources import readers, writers
 
 DEFAULT_SUPPORT = 0.01
@@ -158,3 +158,47 @@ def brand_basket_itemsets(spark: SparkSession, data_dir: str, support: float = 0
     """Frequent brand sets over orders."""
     f = _frequent(brand_baskets(spark, data_dir), support, "brands")
     return f.select(F.col("itemset").alias("brands"), "support")
+
+
+def association_rules_job(
+    spark: SparkSession, data_dir: str, support: float = DEFAULT_SUPPORT, confidence: tuple[int, int] = (3, 10), out_dir: str | None = None
+) -> DataFrame:
+    """Rules between items that are bought together, with confidence and lift.
+
+    Rejected basket lines are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "association_rules_job")
+    baskets = cut_lineage(readers.read_basket_lines(spark, data_dir).keep_quarantine(f"{out}/quarantine").select("basket_id", "items"))
+    return its.association_rules(cut_lineage(_frequent(baskets, support)), baskets.count(), confidence)
+
+
+def itemset_trends_job(
+    spark: SparkSession, data_dir: str, support: float = 0.02, floor: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Frequent itemsets of each month with their share of baskets then and a month earlier.
+
+    All months are mined in one job, each with its own minimum count.  The earlier
+    share is counted exactly, also where the itemset was not frequent; it is NULL
+    when the month before has no baskets.  Rejected lines are written to
+    ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "itemset_trends_job")
+    rows = readers.read_basket_lines(spark, data_dir).keep_quarantine(f"{out}/quarantine")
+    baskets = cut_lineage(rows.select("basket_id", "items", F.trunc("closed_at", "month").alias("month")))
+    months = cut_lineage(baskets.groupBy("month").agg(F.count("*").alias("n")))
+    table = months.select(F.col("month").alias(its.GROUP), its.min_count_column(support, F.col("n"), floor).alias("min_count"))
+    found = its.apriori(baskets, its.Thresholds(table=table), group="month")
+    frequent = cut_lineage(found.select(F.col(its.GROUP).alias("month"), "itemset", "support"))
+    before = F.add_months("month", -1)
+    earlier = its.support_in(baskets, frequent.select(before.alias(its.GROUP), "itemset"), "month").select(
+        F.col(its.GROUP).alias("previous"), "itemset", F.col("support").alias("_earlier")
+    )
+    sizes = F.broadcast(months)  # one row a month
+    return (
+        frequent.join(sizes, "month")
+        .withColumn("previous", before)
+        .join(earlier, ["previous", "itemset"])
+        .join(sizes.toDF("previous", "_n_earlier"), "previous", "left")
+        .select("month", "itemset", "support", (F.col("support") / F.col("n")).alias("share"),
+                (F.col("_earlier") / F.col("_n_earlier")).alias("previous_share"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from lodestone.operators import matrix as mx
 from lodestone.operators.joins import pairs_within_groups
-from lodestone.session import load_table, path_exists, work_dir
+from lodestone.session import cut_lineage, load_table, path_exists, work_dir
 from lodestone.sources import readers, writers
 
 
@@ -99,6 +99,47 @@ def matrix_product_two_stage_job(
     return product
 
 
+def matrix_product_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cells of ``C = A·B`` that each day's new matrix entries add or change.
+
+    A partial product counts from the day on which the later of its two entries was
+    written, so one product over dated entries gives the changes of all its days at
+    once.  Entries are taken month by month: those of a month meet all entries so
+    far, their changes go to ``changes/month=<m>`` and the product after it to
+    ``product/month=<m>`` under ``out_dir``.  A month with both is complete and is
+    skipped by a rerun; an interrupted one is written anew.  Rejected entries are in
+    ``quarantine/``.
+    """
+    out = out_dir or work_dir(spark, "matrix_product_changes_job")
+    raw = load_table(spark, data_dir, "matrix_cells", readers.MATRIX_CELLS)
+    readers.clean_matrix_cells(raw).quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    entries = cut_lineage(readers.dated_matrix_entries(raw).withColumn("month", F.date_format("day", "yyyy-MM")))
+    columns = "day date, row_id long, col_id long, old_value long, new_value long"
+    product = spark.createDataFrame([], "row_id long, col_id long, value long")
+    written = []
+    for month in [r.month for r in entries.select("month").distinct().orderBy("month").collect()]:
+        changes, after = f"{out}/changes/month={month}", f"{out}/product/month={month}"
+        if not path_exists(spark, f"{after}/_SUCCESS"):
+            earlier, new = entries.where(F.col("month") < month), entries.where(F.col("month") == month)
+            (new_a, new_b), (old_a, _) = _dated_operands(new), _dated_operands(earlier)
+            _, all_b = _dated_operands(entries.where(F.col("month") <= month))
+            products = mx.partial_products(new_a, all_b, salted=True).unionByName(mx.partial_products(old_a, new_b, salted=True))
+            mx.product_changes(products, product).write.mode("overwrite").parquet(changes)
+            last = spark.read.schema(columns).parquet(changes).groupBy("row_id", "col_id").agg(F.max_by("new_value", "day").alias("_new"))
+            product.join(last, ["row_id", "col_id"], "full").select(
+                "row_id", "col_id", F.coalesce("_new", "value").alias("value")
+            ).write.mode("overwrite").parquet(after)
+        product = spark.read.parquet(after)
+        written.append(changes)
+    return spark.read.schema(columns).parquet(*written) if written else spark.createDataFrame([], columns)
+
+
+def _dated_operands(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return tuple(
+        entries.where(F.col("matrix") == m).select("row_id", "col_id", "value", F.col("day").alias(f"day_{m.lower()}")) for m in "AB"
+    )
+
+
 def write_cells_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``i,j<TAB>v`` lines of the product job, read back from its text folder."""
     out = work_dir(spark, "write_cells_text")

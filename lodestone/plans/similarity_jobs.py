@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lodestone.operators import similarity as sim
 from lodestone.operators.agglomerative import block_groups
-from lodestone.operators.joins import connected_components
+from lodestone.operators.joins import broadcast_if_small, connected_components
 from lodestone.session import cut_lineage, load_table, ship_package, work_dir
 from lodestone.sources import readers, writers
 
@@ -110,6 +110,38 @@ def write_neighbors_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.read_lines(spark, f"{out}/text")
 
 
+def recommend_from_neighbors(neighbors: DataFrame, sets: DataFrame, k: int = 10) -> DataFrame:
+    """Per user, the ``k`` best movies that its neighbours have and it has not.
+
+    A movie scores the sum of the Jaccards of the neighbours ``(user_id,
+    neighbor_id, jaccard)`` that have it, ties going to the smaller id.  A user's own
+    movies are taken out of a neighbour's set before it is unfolded, and counting
+    and ranking reuse the partitioning by user.
+    """
+    theirs = sets.select(F.col("user_id").alias("neighbor_id"), F.col("movies").alias("_theirs"))
+    unseen = F.explode(F.array_except("_theirs", "movies")).alias("movie_id")
+    offered = neighbors.where(F.col("jaccard") > 0).join(theirs, "neighbor_id").join(sets, "user_id").select("user_id", "jaccard", unseen)
+    scored = offered.groupBy("user_id", "movie_id").agg(
+        F.round(F.sum("jaccard"), 12).alias("score"), F.count("*").cast("int").alias("neighbours")
+    )
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def neighbour_recommendations_job(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Ten movies for each user that its most similar users have watched and it has not.
+
+    Rejected set lines are written to ``quarantine/`` under ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "neighbour_recommendations_job")
+    sets = cut_lineage(readers.read_user_set_lines(spark, data_dir).keep_quarantine(f"{out}/quarantine").select("user_id", "movies"))
+    recommended = recommend_from_neighbors(sim.similar_sets(sets, "user_id", "movies").neighbors, sets, k)
+    movies = load_table(spark, data_dir, "movies").select("movie_id", "title")
+    return recommended.join(broadcast_if_small(movies), "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "score", "neighbours"
+    )
+
+
 def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exact top-five (user, neighbour) pairs the LSH job recovers."""
     exact = exact_top_similar_users(spark, data_dir).select("user_id", "neighbor_id", F.lit(1).alias("_e"))

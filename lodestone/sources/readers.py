@@ -83,6 +83,15 @@ def read_matrix_cells(spark: SparkSession, data_dir: str) -> Parsed:
     return clean_matrix_cells(load_table(spark, data_dir, "matrix_cells", MATRIX_CELLS))
 
 
+def dated_matrix_entries(raw: DataFrame) -> DataFrame:
+    """``(matrix, row_id, col_id, day, value)``: what the valid entries written on a day add to a coordinate."""
+    valid = raw.where(F.col("value").isNotNull() & F.col("matrix").isin("A", "B"))
+    coord = ["matrix", "row_id", "col_id"]
+    first = F.min(F.struct("written_at", "value")).alias("e")
+    entries = valid.repartition(*coord).groupBy(*coord, "entry_id").agg(first)
+    return entries.groupBy(*coord, F.to_date("e.written_at").alias("day")).agg(exact_sum("e.value").alias("value"))
+
+
 def last_written_cells(raw: DataFrame) -> DataFrame:
     """One value per coordinate: the row with the latest ``written_at`` wins.
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lodestone import compare
+import compare
 from lodestone.streaming import jobs
 
 # Each job with its table and the column by which the second delivery is the older half.
