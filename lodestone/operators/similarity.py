@@ -2,16 +2,18 @@
 
 Input sets are rows ``(id, items array<bigint>)``.  Signatures and bands are
 per-row array expressions (no shuffle).  Candidate pairs come from a salted
-self-join on ``(band, bucket)``; exact Jaccard either scores given pairs by
-joining the sets, or scores every pair that shares an item through an
-inverted index.  Per-id top-k uses ``row_number`` with a limit, which Spark
-turns into a partial group limit ahead of the shuffle.
+self-join on ``(band, bucket)`` and are scored by exact Jaccard on the full
+sets; the exact search compares all sets, block by block.  Per-id top-k uses
+``row_number`` with a limit, which Spark turns into a partial group limit ahead
+of the shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,33 +87,6 @@ def score_pairs(pairs: DataFrame, sets: DataFrame, id_col: str, items: str) -> D
     )
 
 
-def sharing_pairs_jaccard(
-    sets: DataFrame, id_col: str, items: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Exact Jaccard of every pair ``a < b`` that shares at least one item.
-
-    Intersections are counted through the inverted index (item -> ids), with
-    hot items salted; set sizes are then joined in.  ``|A u B| = |A| + |B| -
-    |A n B|``, so the full sets are never compared pairwise.
-    """
-    postings = sets.select(id_col, F.explode(items).alias("_item"))
-    common = (
-        pairs_within_groups(postings, ["_item"], id_col, hot_rows=hot_rows)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("common"))
-    )
-    sizes = sets.select(id_col, F.size(items).cast("bigint").alias("_n"))
-    na = sizes.select(F.col(id_col).alias("a"), F.col("_n").alias("_na"))
-    nb = sizes.select(F.col(id_col).alias("b"), F.col("_n").alias("_nb"))
-    return (
-        common.join(na, "a")
-        .join(nb, "b")
-        .withColumn("union_size", F.col("_na") + F.col("_nb") - F.col("common"))
-        .withColumn("jaccard", F.col("common") / F.col("union_size"))
-        .select("a", "b", "common", "union_size", "jaccard")
-    )
-
-
 def top_neighbors(
     scored: DataFrame, k: int = 5, score: str = "jaccard", id_out: str = "user_id", ascending_score: bool = False
 ) -> DataFrame:
@@ -215,74 +190,70 @@ def threshold_pairs(
     return scored.where(F.col("jaccard") >= F.lit(threshold)).select("a", "b", "jaccard")
 
 
-# Distinct items above which exact top-k falls back to the inverted index.
-MAX_DENSE_ITEMS = 200_000
+# Items compared at once within a pair of blocks.
+SLICE_ITEMS = 4096
 
 
-def exact_top_jaccard(
-    sets: DataFrame, id_col: str, items: str, k: int = 5, block_rows: int = 1024, max_items: int = MAX_DENSE_ITEMS
-) -> DataFrame:
+def best_of_block(own: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(own id, other id, score)`` of each row's ``k`` highest scores, ties to the smaller id.
+
+    ``scores`` has a row for each of ``own`` and a column for each of ``others``;
+    -inf marks pairs that don't count.
+    """
+    if scores.shape[1] > k:
+        least = np.partition(scores, -k, axis=1)[:, -k]
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    else:
+        row, column = np.nonzero(scores > -np.inf)
+    order = np.lexsort((others[column], -scores[row, column], row))
+    row, column = row[order], column[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    row, column = row[best], column[best]
+    return own[row], others[column], scores[row, column]
+
+
+def exact_top_jaccard(sets: DataFrame, id_col: str, items: str, k: int = 5, block_rows: int = 1024) -> DataFrame:
     """Each id's ``k`` best partners by exact Jaccard among ids sharing an item.
 
     Sets are split into row blocks and every pair of blocks meets in one
-    bounded group, where the two blocks become binary id × item matrices and
-    one matrix product gives every pair's intersection size.  Only a partial
-    top-k per id leaves each group, so no pair row is shuffled; a window over
-    at most ``k × blocks`` rows per id picks the final top-k.  The item index
-    is the sorted list of distinct items, broadcast after its size is checked;
-    above ``max_items`` the inverted-index method is used instead.
+    bounded group, where products of binary id × item matrices, a slice of the
+    blocks' common items at a time, give every pair's intersection size.  Only a
+    partial top-k per id leaves each group, so no pair row is shuffled; a window
+    over at most ``k × blocks`` rows per id picks the final top-k.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-
     from lodestone.operators.agglomerative import block_groups
     from lodestone.session import cut_lineage, ship_package
 
-    spark = sets.sparkSession
+    ship_package(sets.sparkSession)
     usable = cut_lineage(sets.where(F.size(items) > 0).select(F.col(id_col).alias("_id"), F.col(items).alias("_items")))
-    distinct_items = usable.select(F.explode("_items").alias("x")).distinct()
-    if distinct_items.count() > max_items:
-        scored = sharing_pairs_jaccard(usable, "_id", "_items")
-        return top_neighbors(scored, k, "jaccard", id_col)
-    ship_package(spark)
-    index = np.sort(np.array([r.x for r in distinct_items.collect()], dtype=np.int64))
-    shared = spark.sparkContext.broadcast(index)
-    groups = block_groups(usable, "_id", block_rows)
-    schema = T.StructType(
-        [T.StructField("_id", T.LongType()), T.StructField("neighbor_id", T.LongType()), T.StructField("jaccard", T.DoubleType())]
-    )
 
     def partial_top(pdf: pd.DataFrame) -> pd.DataFrame:
-        idx = shared.value
         p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
-        left, right = pdf[pdf["_blk"] == p], pdf[pdf["_blk"] == q]
-
-        def dense(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-            m = np.zeros((len(block), len(idx)), dtype=np.float32)
-            for row, arr in enumerate(block["_items"].to_numpy()):
-                m[row, np.searchsorted(idx, np.asarray(arr, dtype=np.int64))] = 1.0
-            return m, m.sum(axis=1).astype(np.float64)
-
-        lm, ln = dense(left)
-        rm, rn = (lm, ln) if p == q else dense(right)
-        common = (lm @ rm.T).astype(np.float64)
-        jac = common / (ln[:, None] + rn[None, :] - common)
-        lid, rid = left["_id"].to_numpy(np.int64), right["_id"].to_numpy(np.int64)
-        out = []
-        sides = [(lid, rid, common, jac)] if p == q else [(lid, rid, common, jac), (rid, lid, common.T, jac.T)]
-        for a_ids, b_ids, c, j in sides:
-            for r in range(len(a_ids)):
-                keep = np.flatnonzero((c[r] > 0) & (b_ids != a_ids[r]))
-                if not len(keep):
-                    continue
-                order = keep[np.lexsort((b_ids[keep], -j[r, keep]))[:k]]
-                out.append(pd.DataFrame({"_id": a_ids[r], "neighbor_id": b_ids[order], "jaccard": j[r, order]}))
-        if not out:
-            return pd.DataFrame({"_id": pd.Series([], dtype="int64"), "neighbor_id": pd.Series([], dtype="int64"), "jaccard": pd.Series([], dtype="float64")})
-        return pd.concat(out, ignore_index=True)
-
-    cands = groups.groupBy("_p", "_q").applyInPandas(partial_top, schema)
+        blocks = [pdf[pdf["_blk"] == p], pdf[pdf["_blk"] == q]]
+        sizes = [b["_items"].map(len).to_numpy() for b in blocks]
+        flat = [np.concatenate([np.zeros(0, np.int64), *b["_items"]]) for b in blocks]
+        both = np.intersect1d(*flat)
+        common = np.zeros((len(blocks[0]), len(blocks[1])), np.float32)
+        for at in range(0, len(both), SLICE_ITEMS):
+            part = both[at : at + SLICE_ITEMS]
+            held = []
+            for found, size in zip(flat, sizes, strict=True):
+                column = np.minimum(np.searchsorted(part, found), len(part) - 1)
+                here = part[column] == found
+                held.append(np.zeros((len(size), len(part)), np.float32))
+                held[-1][np.repeat(np.arange(len(size)), size)[here], column[here]] = 1
+            common += held[0] @ held[1].T
+        common = common.astype(np.float64)
+        jaccard = np.where(common > 0, common / np.maximum(sizes[0][:, None] + sizes[1] - common, 1), -np.inf)
+        left, right = (b["_id"].to_numpy(np.int64) for b in blocks)
+        if p == q:
+            np.fill_diagonal(jaccard, -np.inf)
+            best = [best_of_block(left, right, jaccard, k)]
+        else:
+            best = [best_of_block(left, right, jaccard, k), best_of_block(right, left, jaccard.T, k)]
+        return pd.DataFrame(dict(zip(("_id", "neighbor_id", "jaccard"), map(np.concatenate, zip(*best, strict=True)), strict=True)))
+
+    cands = block_groups(usable, "_id", block_rows).groupBy("_p", "_q").applyInPandas(partial_top, "_id long, neighbor_id long, jaccard double")
     w = Window.partitionBy("_id").orderBy(F.col("jaccard").desc(), F.col("neighbor_id").asc())
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         F.col("_id").alias(id_col), F.col("rank").cast("int").alias("rank"), "neighbor_id", "jaccard"

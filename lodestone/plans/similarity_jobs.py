@@ -238,20 +238,15 @@ def nearest_by_cosine(vectors: DataFrame, k: int = 5, block_rows: int = 1024) ->
     def partial_top(pdf: pd.DataFrame) -> pd.DataFrame:
         p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
         left, right = pdf[pdf["_blk"] == p], pdf[pdf["_blk"] == q]
-        out = []
-        sides = [(left, right)] if p == q else [(left, right), (right, left)]
-        for a, b in sides:
-            ia, ib = a["vec_id"].to_numpy(np.int64), b["vec_id"].to_numpy(np.int64)
-            sims = np.round(np.vstack(a["vec"].to_numpy()) @ np.vstack(b["vec"].to_numpy()).T, 12)
-            for r in range(len(ia)):
-                s = sims[r]
-                mask = ib != ia[r]
-                cand_ids, cand_s = ib[mask], s[mask]
-                order = np.lexsort((cand_ids, -cand_s))[:k]
-                out.append(pd.DataFrame({"vec_id": ia[r], "neighbor_id": cand_ids[order], "cosine": cand_s[order]}))
-        if not out:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        return pd.concat(out, ignore_index=True)
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=["vec_id", "neighbor_id", "cosine"])
+        cosines = np.round(np.vstack(left["vec"].to_numpy()) @ np.vstack(right["vec"].to_numpy()).T, 12)
+        own, others = left["vec_id"].to_numpy(np.int64), right["vec_id"].to_numpy(np.int64)
+        cosines[own[:, None] == others] = -np.inf
+        best = [sim.best_of_block(own, others, cosines, k)]
+        if p != q:
+            best.append(sim.best_of_block(others, own, cosines.T, k))
+        return pd.DataFrame(dict(zip(("vec_id", "neighbor_id", "cosine"), map(np.concatenate, zip(*best, strict=True)), strict=True)))
 
     cands = groups.groupBy("_p", "_q").applyInPandas(partial_top, _NEAREST)
     w = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id").asc())
@@ -285,6 +280,7 @@ def approximate_similar_pairs(spark: SparkSession, data_dir: str, threshold: flo
 
 
 SHINGLE_WORDS = 5
+NEAR_DUPLICATE_BANDS, NEAR_DUPLICATE_ROWS = 18, 6
 _LETTER_RUNS = re.compile("[a-z]+")
 
 
@@ -327,13 +323,13 @@ def document_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Document pairs whose 5-word shingle sets have Jaccard ≥ 0.8 (30 bands of 8).
+    """Document pairs whose 5-word shingle sets have Jaccard ≥ 0.8 (18 bands of 6).
 
-    At Jaccard 0.8 a pair is a candidate with probability 1 − (1 − 0.8⁸)³⁰ ≈
+    At Jaccard 0.8 a pair is a candidate with probability 1 − (1 − 0.8⁶)¹⁸ ≈
     0.996, and exact copies always are; candidates are verified exactly on
     the shingle sets.
     """
-    pairs = sim.threshold_pairs(document_shingles(spark, data_dir), "doc_id", "shingles", threshold, bands=30, rows_per_band=8)
+    pairs = sim.threshold_pairs(document_shingles(spark, data_dir), "doc_id", "shingles", threshold, NEAR_DUPLICATE_BANDS, NEAR_DUPLICATE_ROWS)
     return pairs.select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "jaccard")
 
 
@@ -343,13 +339,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     Every document in at least one near-duplicate pair (Jaccard ≥ 0.8, as
     found by :func:`near_duplicate_documents`) gets ``group_id``, the smallest
     document id reachable through such pairs, and ``group_size``.  Keeping
-    one document per ``group_id`` drops all copies.  Group sizes are counted
-    with a partial aggregation and joined back, so one very large group is
-    never gathered into a single window partition.
+    one document per ``group_id`` drops all copies.  Documents with equal
+    shingles are searched once, so a text with many copies costs one row, and
+    group sizes are counted with a partial aggregation and joined back.
     """
-    pairs = cut_lineage(near_duplicate_documents(spark, data_dir, threshold))
-    groups = connected_components(pairs, "doc_a", "doc_b")
+    digest = F.md5(F.array_join("shingles", ",")).alias("digest")
+    shingles = cut_lineage(document_shingles(spark, data_dir).select("doc_id", digest, "shingles"))
+    first = cut_lineage(shingles.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    distinct = shingles.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    pairs = sim.threshold_pairs(distinct, "doc_id", "shingles", threshold, NEAR_DUPLICATE_BANDS, NEAR_DUPLICATE_ROWS)
+    linked = connected_components(pairs, "a", "b").withColumnRenamed("node", "first")
+    groups = shingles.select(F.col("doc_id").alias("node"), "digest").join(first, "digest").join(linked, "first", "left").select(
+        "node", F.coalesce("component", "first").alias("component")
+    )
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "component").select(
+    return groups.join(sizes.where("group_size > 1"), "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("group_id"), "group_size"
     )

@@ -449,3 +449,17 @@ def test_near_duplicate_groups_join_all_linked_pairs(spark, small):
         sizes[g] = sizes.get(g, 0) + 1
     got = similarity_jobs.near_duplicate_groups(spark, small).collect()
     assert {r.doc_id: (r.group_id, r.group_size) for r in got} == {d: (g, sizes[g]) for d, g in expected.items()}
+
+
+def test_exact_similarity_over_several_blocks(spark, small, monkeypatch):
+    from lodestone.operators import similarity
+
+    monkeypatch.setattr(similarity, "SLICE_ITEMS", 7)
+    sets = user_sets(small)
+    frame = spark.createDataFrame([(u, sorted(s)) for u, s in sets.items()], "user_id long, movies array<long>")
+    expected = {}
+    for u, s in sets.items():
+        scores = sorted((-len(s & t) / len(s | t), v) for v, t in sets.items() if v != u and s & t)[:5]
+        expected |= {(u, n + 1): (v, -j) for n, (j, v) in enumerate(scores)}
+    got = similarity.exact_top_jaccard(frame, "user_id", "movies", 5, block_rows=25).collect()
+    assert {(r.user_id, r.rank): (r.neighbor_id, r.jaccard) for r in got} == expected
