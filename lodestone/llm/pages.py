@@ -9,7 +9,10 @@ belongs to the article too.
 
 What is never article text is left out first: scripts, forms, menus and the
 like by their tags and roles, adverts, notices, comments and the like by the
-words in their classes and ids.
+words in their classes and ids.  Such words also name wrappers around the whole
+page (``content-sidebar-wrap``), so they never drop the main article or what is
+around it, nor what holds most of the page's unlinked text (nearly all of it, for
+comments and beside an article).
 
 * The result has no markup, and every run of white space is one space.
 * A null or empty page, or one without text, gives an empty text.
@@ -41,6 +44,8 @@ MARKS = frozenset(
     "footer masthead cookie cookies consent gdpr notice notices notification popup modal overlay newsletter subscribe subscription signup login share sharing "
     "social related recommended recommendations trending comment comments reply replies disqus respond widget pagination pager skip".split()
 )
+#: Those for readers' comments, which can be longer than the article itself.
+COMMENTS = frozenset("comment comments reply replies disqus respond".split())
 #: Start tags that close an open element of the same group, as HTML lets writers leave out the end tag.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table select article main section div body".split())
@@ -54,16 +59,19 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.dropped = ["body"], [0], [False]
+        self.marked: dict[int, bool] = {}  # elements with marks, and whether all of them are for comments
         self.text: list[tuple[int, str]] = []
         self.open = [0]
 
     def _boilerplate(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in NEVER or (attrs.get("role") or "").lower() in ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        if tag == "header":
-            return not any(self.tag[i] in ("article", "main") for i in self.open)
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return tag not in ("html", "body", "main") and any(w.lower() in MARKS for w in _PART.findall(names))
+        return tag == "header" and not any(self.tag[i] in ("article", "main") for i in self.open)
+
+    def _mark(self, tag: str, attrs: dict[str, str | None]) -> None:
+        marks = {w.lower() for w in _PART.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")} & MARKS
+        if marks and tag not in ("main", "header"):
+            self.marked[len(self.tag) - 1] = marks <= COMMENTS
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -85,6 +93,8 @@ class _Page(HTMLParser):
         self.tag.append(tag)
         self.parent.append(above)
         self.dropped.append(self.dropped[above] or bool(attrs or tag in NEVER or tag == "header") and self._boilerplate(tag, dict(attrs)))
+        if attrs and not self.dropped[-1]:
+            self._mark(tag, dict(attrs))
         if tag not in INLINE:
             self.text.append((above, " "))
         if tag not in VOID:
@@ -102,16 +112,47 @@ class _Page(HTMLParser):
         if not self.dropped[self.open[-1]]:
             self.text.append((self.open[-1], data))
 
+    def drop_marked(self) -> None:
+        """Drop the marked elements, but for those that hold the article."""
+        n = len(self.tag)
+        linked, plain = [False] * n, [0] * n
+        for i in range(1, n):
+            linked[i] = self.tag[i] == "a" or linked[self.parent[i]]
+        for i, text in self.text:
+            if not linked[i]:
+                plain[i] += len(text.strip())
+        free = plain.copy()  # without what marked elements inside hold
+        for i in range(n - 1, 0, -1):
+            plain[self.parent[i]] += plain[i]
+            if i not in self.marked:
+                free[self.parent[i]] += free[i]
+        articles = [i for i in range(n) if self.tag[i] in ("article", "main") and not self.dropped[i]]
+        largest = max((free[i] for i in articles), default=0)
+        i = next((i for i in articles if free[i] >= largest / 4), 0)  # comments, which may be articles too, come after it
+        article, around, within = i, {i}, [False] * n
+        while i:
+            i = self.parent[i]
+            around.add(i)
+        for i in range(1, n):
+            within[i] = i == article or within[self.parent[i]]
+            # Comments, and adverts beside a short article, may well be the longer text, but hardly nearly all of it.
+            most = 0.9 if self.marked.get(i) or free[article] and article and not within[i] else 0.5
+            named = i in self.marked and i not in around and plain[i] <= most * plain[0]
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or named
+
 
 def main_text(html: str) -> str:
     """The article of a page as plain text."""
     page = _Page()
     page.feed(html)
     page.close()
+    if page.marked:
+        page.drop_marked()
     tag, parent, n = page.tag, page.parent, len(page.tag)
     chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     for i, text in page.text:
-        chars[i] += len(text.strip())
+        if not page.dropped[i]:
+            chars[i] += len(text.strip())
     for i in range(n - 1, 0, -1):  # children come after their parents
         if page.dropped[i]:
             continue
@@ -147,7 +188,7 @@ def main_text(html: str) -> str:
         roots = {article}
     inside = [0 in roots] + [False] * (n - 1)
     for i in range(1, n):
-        inside[i] = i in roots or inside[parent[i]]
+        inside[i] = not page.dropped[i] and (i in roots or inside[parent[i]])
     return " ".join("".join(t for i, t in page.text if t == " " or inside[i]).split())
 
 

@@ -25,6 +25,20 @@ def test_main_text(html, text):
     assert main_text(html) == text.strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">Beside</div></div>',
+        '<div id="page" class="has-sidebar"><main>{}</main></div><div>Below</div>',
+        '<article class="post no-comments">{}</article><div>Below</div>',
+        '<div class="page-with-sidebar"><div>{}</div><div class="sidebar">Beside</div></div>',
+        '<article>{}</article><div id="comments"><article class="comment-body"><p>' + "I think so too. " * 60 + "</p></article></div>",
+    ],
+)
+def test_names_never_drop_the_article(page):
+    assert main_text(page.format(f"<p>{PROSE}</p><p>{PROSE}</p>")) == PROSE + PROSE.strip()
+
+
 def test_pages(spark):
     rows = [(1, "u", "<p>é  x</p>", "t"), (2, None, None, "t"), (None, "v", "<div>" * 3000 + "deep", None), (1, "u", "<p>é  x</p>", "t"), (3, "w", "<p>word</p>" * 50_000, "t")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
