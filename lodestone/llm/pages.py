@@ -2,10 +2,13 @@
 
 Each element's density is its characters per tag, scaled down the more of its
 text stands in links.  The element whose children's densities have the largest
-sum holds the article.  Where an ``article`` or ``main`` element is around it, all
-of that is the article.  Elsewhere the least density on the way from it up to
-the body is the threshold: what hangs off that way and is at least as dense
-belongs to the article too.
+sum holds the article.  The least density on the way from it up to the body, or to
+the nearest ``article`` or ``main`` element, is the threshold: what hangs off that way
+and is at least as dense belongs to the article too.
+
+Inside an ``article`` or ``main`` element, and inside the densest one, short headings,
+paragraphs and lists belong to the article as well.  Only groups of links go:
+blocks below the threshold with several links that make up a third of their text.
 
 What is never article text is left out first: scripts, forms, menus and the
 like by their tags and roles, adverts, notices, comments and the like by the
@@ -48,6 +51,8 @@ MARKS = frozenset(
 COMMENTS = frozenset("comment comments reply replies disqus respond".split())
 #: Start tags that close an open element of the same group, as HTML lets writers leave out the end tag.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that may be a list of links or teasers.
+GROUPS = frozenset("ul ol dl table div section article".split())
 HOLDERS = frozenset("ul ol dl table select article main section div body".split())
 
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -181,14 +186,17 @@ def main_text(html: str) -> str:
     while way[-1]:
         way.append(parent[way[-1]])
     article = next((i for i in way if tag[i] in ("article", "main")), None)
+    if article is not None:
+        way = way[: way.index(article) + 1]
+    threshold = min(dense[i] for i in way)
     if article is None:
-        threshold = min(dense[i] for i in way)
         roots = {best} | {i for i in range(1, n) if parent[i] in way[1:] and i not in way and dense[i] >= threshold}
     else:
         roots = {article}
+    links = {i for i in range(1, n) if tag[i] in GROUPS and link_tags[i] > 2 and 3 * link_chars[i] >= chars[i] and dense[i] < threshold} - set(way)
     inside = [0 in roots] + [False] * (n - 1)
     for i in range(1, n):
-        inside[i] = not page.dropped[i] and (i in roots or inside[parent[i]])
+        inside[i] = not page.dropped[i] and i not in links and (i in roots or inside[parent[i]])
     return " ".join("".join(t for i, t in page.text if t == " " or inside[i]).split())
 
 

@@ -39,6 +39,20 @@ def test_names_never_drop_the_article(page):
     assert main_text(page.format(f"<p>{PROSE}</p><p>{PROSE}</p>")) == PROSE + PROSE.strip()
 
 
+@pytest.mark.parametrize("outer", ["<main>{}</main>", "<article>{}</article>", "<div>{}</div>", "<main><div>{}</div></main>"])
+@pytest.mark.parametrize(
+    "links",
+    [
+        "<ul>" + "<li><a href=x>Another page</a></li>" * 8 + "</ul>",
+        "<div>" + "<div><a href=x><h3>Another page</h3></a><p>What it says.</p></div>" * 8 + "</div>",
+    ],
+)
+def test_lists_of_links_are_no_article(outer, links):
+    short = "<ul><li>one</li><li>two</li><li>three</li></ul><div>By <a href=x>A. Writer</a></div>"
+    page = outer.format(f"<h1>Title</h1>{short}<p>{PROSE}</p>{links}<h2>Part</h2><p>Short.</p><p>See <a href=y>this</a>.</p><p>{PROSE}</p>")
+    assert main_text(page) == f"Title one two three By A. Writer {PROSE}Part Short. See this. {PROSE}".strip()
+
+
 def test_pages(spark):
     rows = [(1, "u", "<p>é  x</p>", "t"), (2, None, None, "t"), (None, "v", "<div>" * 3000 + "deep", None), (1, "u", "<p>é  x</p>", "t"), (3, "w", "<p>word</p>" * 50_000, "t")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
