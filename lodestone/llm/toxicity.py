@@ -16,13 +16,15 @@ clean ones.  A text's score combines the markers found in it.
 * A null, empty or clean text scores the share of toxic documents left without a marker.
 * Without toxic examples every score is 0.
 * Rows without a label, and labels without a text, teach nothing.
-* A run of more than ``LONGEST`` symbols is read as it stands, as it is no word.
+* Tokens of any length are decoded, in time that grows with their length.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +37,6 @@ from lodestone.llm.words import map_arrow, mix, pieces
 from lodestone.session import load_table
 
 SAMPLE = 20_000
-LONGEST = 60
 THRESHOLD = 0.7
 
 #: Letters that a symbol may stand for.
@@ -44,8 +45,8 @@ _SYMBOL = "[" + re.escape("".join(LOOKALIKES)) + "]"
 _JUNK = re.compile(r"([^\w\s])\1\1+")
 _WORD = re.compile(r"[^\W\d_]+")
 _OBFUSCATED = re.compile(
-    rf"[a-z]{_SYMBOL}+[a-z]|^{_SYMBOL}+[a-z]{{2}}|[a-z]{{2}}(?:(?!!){_SYMBOL})+\W*$|([a-z])\1\1|(?:([a-z])\2(?!\2)){{2}}([a-z])\3"
-    rf"|(?:^|\W)(?:(?:[a-z]|{_SYMBOL})[.\-_*~ ]){{2,}}(?:[a-z]|{_SYMBOL})(?:$|\W)"
+    rf"[a-z]{_SYMBOL}+[a-z]|^{_SYMBOL}+[a-z]{{2}}|[a-z]{{2}}(?:(?!!){_SYMBOL})++\W*+$|([a-z])\1\1|(?:([a-z])\2(?!\2)){{2}}([a-z])\3"
+    rf"|(?<![^\W_])(?:(?:[a-z]|{_SYMBOL})[.\-_*~ ]){{2}}(?:[a-z]|{_SYMBOL})(?![^\W_])"
 )
 _CHANGE, _DROP = 1.0, 0.5  # prices, in the model's negative logarithms
 
@@ -95,7 +96,8 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
 def restore(token: str, price: np.ndarray) -> str:
     """The most likely letters behind a lower-case token."""
     paths = {0: (0.0, "")}  # by the last three letters
-    for options in [*_lattice(token), [(" ", 0.0)]]:
+    done = []
+    for k, options in enumerate(chain(_lattice(token), [[(" ", 0.0)]]), 1):
         following: dict[int, tuple[float, str]] = {}
         for last, (cost, text) in paths.items():
             for letters, extra in options:
@@ -109,7 +111,10 @@ def restore(token: str, price: np.ndarray) -> str:
                 if at not in following or total < following[at][0]:
                     following[at] = (total, text + letters)
         paths = following
-    return min(paths.values())[1].strip()
+        if k % 64 == 0:  # what all paths agree on is settled
+            done.append(commonprefix([text for _, text in paths.values()]))
+            paths = {at: (cost, text[len(done[-1]) :]) for at, (cost, text) in paths.items()}
+    return "".join([*done, min(paths.values())[1]]).strip()
 
 
 def _features(text: str) -> Iterator[int]:
@@ -138,7 +143,7 @@ class _Reader:
         doc, code = [], []
         for a, b in edge.reshape(-1, 2).tolist():
             for part in np.split(np.arange(a, b), np.flatnonzero(np.diff(self.doc[a:b])) + 1):
-                if 3 <= len(part) <= LONGEST:
+                if len(part) >= 3:
                     doc.append(self.doc[part[0]])
                     code.append(len(self.tokens))
                     self.tokens.append(self._read(" ".join(tokens.take(pa.array(part)).to_pylist()), price))
@@ -147,7 +152,7 @@ class _Reader:
     @staticmethod
     def _read(token: str, price: np.ndarray) -> str:
         token = token if token.isalpha() and token.isascii() and not _OBFUSCATED.search(token) else _JUNK.sub(" ", token).strip()
-        return restore(token, price) if len(token) <= LONGEST and _OBFUSCATED.search(token) else token
+        return restore(token, price) if _OBFUSCATED.search(token) else token
 
 
 class Classifier(NamedTuple):

@@ -48,6 +48,19 @@ def test_finds_toxic_texts_and_leaves_clean_ones(spark, corpus, classifier):
     assert sorted(r.doc_id for r in kept.collect()) == [100 + i for i in range(len(clean))]
 
 
+def test_decodes_tokens_of_any_length(spark, corpus, classifier):
+    plain = corpus[2]
+    toxic = [
+        " ".join(plain().replace(" ", "")[:80] + "idiot" + plain().replace(" ", "")[:40]),
+        "_".join([*plain().split(), "1d10t", *plain().split()]),
+        "idi" + "o" * 100 + "t",
+        ".".join([*plain().split()[:20], "m0r0n"]),
+    ]
+    clean = ["_".join((plain() + " x0x " + plain()).split()), "a$@" * 100_000, "a.b" * 100_000, "ab" + "$@" * 100_000 + "x"]
+    df = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in toxicity.score(df, classifier).where("score >= 0.7").collect()) == [*range(len(toxic))]
+
+
 def test_nothing_to_learn_from(corpus):
     docs, labels, _ = corpus
     empty = fit(docs.limit(0), labels.limit(0))
