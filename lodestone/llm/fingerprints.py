@@ -6,8 +6,8 @@ paragraphs therefore does not matter, and inserting or deleting one is an
 addition or subtraction (``plus``, ``minus``) without the rest of the text.
 
 The vector has two parts.  Eight lanes of 64 bits from the paragraph's digest
-decide equality.  128 lanes of 16 bits count the paragraph's 16-byte grams with
-random signs; the squared distance of two such sums estimates how many grams
+decide equality.  128 lanes of 32 bits, more than any text can fill, count the
+paragraph's 16-byte grams with random signs; the squared distance of two such sums estimates how many grams
 differ, which gives the ``likeness`` of two fingerprints.
 
 * A null text counts as empty.  Empty paragraphs count too, so texts are equal
@@ -55,7 +55,7 @@ def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The digest lanes and sketch lanes of every text."""
     import xxhash
 
-    digest, sketch = np.zeros((len(texts), DIGEST_LANES), np.uint64), np.zeros((len(texts), SKETCH_LANES), np.uint16)
+    digest, sketch = np.zeros((len(texts), DIGEST_LANES), np.uint64), np.zeros((len(texts), SKETCH_LANES), np.uint32)
     odd = np.arange(1, 2 * DIGEST_LANES, 2).astype(np.uint64)
     for i, text in enumerate(texts):
         found = np.frombuffer(b"".join(xxhash.xxh3_128_digest(p) for p in text.split(b"\n")), np.uint64).reshape(-1, 2)
@@ -63,7 +63,7 @@ def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         counts = _signed(found[:, 0])
         for at in range(0, len(text), _PART):
             counts += _signed(_grams(np.frombuffer(text, np.uint8)[at : at + _PART + GRAM - 1]))
-        sketch[i] = counts.astype(np.uint16)
+        sketch[i] = counts.astype(np.uint32)
     return digest, sketch
 
 
@@ -75,13 +75,13 @@ def _signed(hashed: np.ndarray) -> np.ndarray:
 
 def to_text(digest: np.ndarray, sketch: np.ndarray) -> str:
     """A fingerprint in hexadecimal digits."""
-    return digest.astype(">u8").tobytes().hex() + sketch.astype(">u2").tobytes().hex()
+    return digest.astype(">u8").tobytes().hex() + sketch.astype(">u4").tobytes().hex()
 
 
 def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """What ``to_text`` has written."""
     raw = bytes.fromhex(fingerprint)
-    return np.frombuffer(raw, ">u8", DIGEST_LANES).astype(np.uint64), np.frombuffer(raw, ">u2", SKETCH_LANES, 8 * DIGEST_LANES).astype(np.uint16)
+    return np.frombuffer(raw, ">u8", DIGEST_LANES).astype(np.uint64), np.frombuffer(raw, ">u4", SKETCH_LANES, 8 * DIGEST_LANES).astype(np.uint32)
 
 
 def plus(a: str, b: str) -> str:
@@ -96,7 +96,7 @@ def minus(a: str, b: str) -> str:
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """About the share of grams, 0 to 1, that each row of ``a`` and ``b`` has in common; 1 for equal fingerprints."""
-    x, y = (s.view(np.int16).astype(float) for s in (a[1], b[1]))
+    x, y = (s.view(np.int32).astype(float) for s in (a[1], b[1]))
     apart, size = ((x - y) ** 2).sum(axis=-1), (x**2).sum(axis=-1) + (y**2).sum(axis=-1)
     found = np.clip(1 - apart / np.maximum(size, 1), 0, 1)
     return np.where((a[0] == b[0]).all(axis=-1), 1.0, found)

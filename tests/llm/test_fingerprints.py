@@ -26,6 +26,14 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     assert of(text) == whole
 
 
+def test_likeness_of_a_long_text_of_repeated_lines():
+    line = "A line that a very long text repeats again and again, 60 B.\n"
+    text = line * 40_000
+    a, b = (fp.fingerprints([t.encode()]) for t in (text, fp.edited(text, "")))
+    assert 0.75 < fp.likeness(a, b)[0] < 0.85
+    assert fp.likeness(fp.from_text(fp.to_text(a[0][0], a[1][0])), fp.from_text(fp.to_text(b[0][0], b[1][0]))) == fp.likeness(a, b)[0]
+
+
 @pytest.mark.parametrize("range_bytes", [fp.RANGE_BYTES, 200])
 def test_edits_and_likeness(spark, monkeypatch, range_bytes):
     monkeypatch.setattr(fp, "RANGE_BYTES", range_bytes)
