@@ -1,11 +1,12 @@
 """Score texts for toxicity after undoing obfuscation.
 
 Writers hide words from filters by look-alike symbols (``1d10t``), spacing
-(``i d i o t``, ``i.d.i.o.t``) and repetition (``idiooot``).  A word that looks
-obfuscated becomes a lattice of what each symbol may stand for, and Viterbi
-decoding finds the most likely letters under a character language model, with a
-price for every change.  The model counts runs of four letters over the whole
-corpus.
+(``i d i o t``, ``i.d.i.o.t``) and repetition (``idiooot``, ``iddiot``).  A word with
+a doubled letter, or a look-alike beside a letter, becomes a lattice of what each
+symbol may stand for, and Viterbi decoding finds the most likely letters under a
+character language model, with a price for every change.  The model counts runs
+of four letters over the whole corpus.  As it leans to short words, such a word is
+also read letter by letter, which keeps the doubled letters of ``hell`` and ``a$$``.
 
 The classifier reads the restored text.  Its features are words and their first
 four to six letters, which catch stems with changing endings.  It is fitted on
@@ -44,10 +45,10 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 _SYMBOL = "[" + re.escape("".join(LOOKALIKES)) + "]"
 _JUNK = re.compile(r"([^\w\s])\1\1+")
 _WORD = re.compile(r"[^\W\d_]+")
-_OBFUSCATED = re.compile(
-    rf"[a-z]{_SYMBOL}+[a-z]|^{_SYMBOL}+[a-z]{{2}}|[a-z]{{2}}(?:(?!!){_SYMBOL})++\W*+$|([a-z])\1\1|(?:([a-z])\2(?!\2)){{2}}([a-z])\3"
-    rf"|(?<![^\W_])(?:(?:[a-z]|{_SYMBOL})[.\-_*~ ]){{2}}(?:[a-z]|{_SYMBOL})(?![^\W_])"
-)
+_OBFUSCATED = re.compile(rf"([a-z])\1|[a-z]{_SYMBOL}|{_SYMBOL}[a-z]|(?<![^\W_])(?:(?:[a-z]|{_SYMBOL})[.\-_*~ ]{{1,2}}){{2}}(?:[a-z]|{_SYMBOL})(?![^\W_])")
+_STRETCHED = re.compile(r"([a-z])\1\1+")
+#: Each symbol as a letter, once for each letter that 1 and | may be.
+_LETTERS = [str.maketrans({s: x[k % len(x)] for s, x in LOOKALIKES.items()}) for k in range(2)]
 _CHANGE, _DROP = 1.0, 0.5  # prices, in the model's negative logarithms
 
 _SIZE = 28  # a gap, a-z, any other letter
@@ -151,8 +152,11 @@ class _Reader:
 
     @staticmethod
     def _read(token: str, price: np.ndarray) -> str:
-        token = token if token.isalpha() and token.isascii() and not _OBFUSCATED.search(token) else _JUNK.sub(" ", token).strip()
-        return restore(token, price) if _OBFUSCATED.search(token) else token
+        if not _OBFUSCATED.search(token):
+            return token
+        readings = {restore(_JUNK.sub(" ", token).strip(), price)}
+        readings.update(_STRETCHED.sub(r"\1\1", token.translate(letters)) for letters in _LETTERS)
+        return " ".join(sorted(readings))
 
 
 class Classifier(NamedTuple):

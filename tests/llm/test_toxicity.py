@@ -61,6 +61,14 @@ def test_decodes_tokens_of_any_length(spark, corpus, classifier):
     assert sorted(r.doc_id for r in toxicity.score(df, classifier).where("score >= 0.7").collect()) == [*range(len(toxic))]
 
 
+@pytest.mark.parametrize("hidden", ["stuupid", "iddiot", "moronn", "a$$", "a55", "a$$,", "ass"])
+def test_reads_plain_disguises(spark, corpus, hidden):
+    docs, labels, plain = corpus
+    insulted = docs.selectExpr("doc_id", "replace(text, 'moron', 'moron ass') as text")
+    df = spark.createDataFrame([(1, f"{plain()} {hidden} {plain()}"), (2, plain())], "doc_id long, text string")
+    assert [r.doc_id for r in toxicity.score(df, fit(insulted, labels)).where("score >= 0.7").collect()] == [1]
+
+
 def test_nothing_to_learn_from(corpus):
     docs, labels, _ = corpus
     empty = fit(docs.limit(0), labels.limit(0))
