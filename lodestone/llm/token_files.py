@@ -6,8 +6,9 @@ row a block: the documents of the block with their lengths, and their ids as cod
 by ``range_coder``.  Blocks hold whole documents and are coded on their own, so any
 of them can be read or lost without the others.
 
-Encoding starts from distinct words: the tokenizer drops white space, so that a
-word has the same ids wherever it stands.
+The tokenizer drops white space, so that a word has the same ids wherever it stands.
+Texts are therefore split into words, and words into the parts within which tokens are
+merged; only parts not met before are encoded.
 
 * A null text counts as empty; an empty text has only its end id.
 * Documents follow one another by id, null first; repeated ids by text.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,14 @@ from lodestone.session import load_table, work_dir
 
 END_ID = 2
 BLOCK_IDS = 1 << 20
-#: Distinct words are encoded once in so much text.
 TEXT_BYTES = 16_000_000
-_TOGETHER = 5_000  # words that the tokenizer gets as one text
+#: Parts of words whose ids an encoder remembers before it starts anew.
+REMEMBERED = 1_000_000
+_TOGETHER = 5_000  # parts that the tokenizer gets as one text
 
-# Latin words, which are known to stay as they are but for their case, and their parts.
+# Latin words, which are known to stay as they are but for their case, and where they fall into parts.
 _LATIN = "^[!-~À-ÖØ-öø-ÿ]*$"
-_PARTS = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+"
+_BREAKS = "('s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^a-zß-öø-ÿ0-9]+)"
 
 
 class Encoder:
@@ -48,9 +51,9 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole, self.parts = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.whole, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         vocabulary = self.whole.get_vocab()
         self.size = max(vocabulary.values()) + 1
         if self.whole.encode(" a \n b ", add_special_tokens=False).tokens != ["a</w>", "b</w>"]:
@@ -58,41 +61,64 @@ class Encoder:
         self.ends = np.zeros(self.size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.parts.normalizer = None  # the slowest step; Latin words only need lower case
-
-    def _latin(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words one after another, and how many each word has."""
-        lower = pc.utf8_lower(words)
-        texts = [" ".join(lower.slice(i, _TOGETHER).to_pylist()) for i in range(0, len(lower), _TOGETHER)]
-        found = [np.array(e.ids, np.uint32) for e in self.parts.encode_batch_fast(texts, add_special_tokens=False)]
+        # For parts of Latin words the slow steps before merging have nothing left to do.
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends_at = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _is_latin(self, words: pa.LargeStringArray) -> pa.BooleanArray:
+        latin = pc.match_substring_regex(words, _LATIN)
+        for special in self.special:
+            latin = pc.and_not(latin, pc.match_substring(words, special))
+        return latin
+
+    def _learn(self, parts: pa.LargeStringArray) -> None:
+        """Encode parts of words that are not known yet."""
+        latin = self._is_latin(parts)
+        plain, other = parts.filter(latin), parts.filter(pc.invert(latin))
+        texts = [" ".join(plain.slice(i, _TOGETHER).to_pylist()) for i in range(0, len(plain), _TOGETHER)]
+        found = [np.array(e.ids, np.uint32) for e in self.plain.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
-        part_ends = np.append(0, np.flatnonzero(self.ends[ids]) + 1)
-        word_ends = part_ends[np.cumsum(pc.count_substring_regex(lower, _PARTS).to_numpy(zero_copy_only=False))]
-        return ids, np.diff(word_ends, prepend=0)
-
-    def _other(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(e.ids, np.uint32) for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
+        rest = [np.array(e.ids, np.uint32) for e in self.whole.encode_batch_fast(other.to_pylist(), add_special_tokens=False)]
+        ends = np.concatenate([np.flatnonzero(self.ends[ids]) + 1, len(ids) + np.cumsum([len(r) for r in rest], dtype=np.int64)])
+        self.known = pa.concat_arrays([self.known, plain, other])
+        self.ends_at = np.append(self.ends_at, len(self.ids) + ends)
+        self.ids = np.concatenate([self.ids, ids, *rest])
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and how many each text has with it."""
         split = pc.ascii_split_whitespace(texts)
-        coded, words = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
-        distinct = coded.dictionary
-        latin = pc.match_substring_regex(distinct, _LATIN)
-        for special in self.special:
-            latin = pc.and_not(latin, pc.match_substring(distinct, special))
-        latin = latin.to_numpy(zero_copy_only=False)
-        ids, sizes = self._latin(distinct.filter(pa.array(latin)))
-        other_ids, other_sizes = self._other(distinct.filter(pa.array(~latin)).to_pylist())
-        lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(np.append(sizes, other_sizes))).astype(np.int64), np.append(ids, other_ids))
-        row = np.empty(len(distinct), np.int64)
-        row[np.append(np.flatnonzero(latin), np.flatnonzero(~latin))] = np.arange(len(distinct))
-        each = lists.take(pa.array(row[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)))
-        ends = np.append(0, np.cumsum(pc.list_value_length(each).to_numpy(zero_copy_only=False)))[np.cumsum(words)]
+        words = split.flatten().dictionary_encode()
+        broken = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), _BREAKS, r" \1 ")
+        parts = pc.ascii_split_whitespace(pc.if_else(self._is_latin(words.dictionary), broken, words.dictionary))
+        coded = parts.flatten().dictionary_encode()  # with the empty parts around white space
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        self._learn(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=pa.concat_arrays([self.known, pa.array([""], pa.large_string())])))))
+
+        ids = pa.LargeListArray.from_arrays(self.ends_at, self.ids)  # none for an empty part, whose place is null
+        found = ids.take(pc.index_in(coded.dictionary, value_set=self.known).take(coded.indices))
+        word_ends = np.append(0, np.cumsum(_sizes(found)))[np.append(0, np.cumsum(_sizes(parts)))]
+        each = pa.LargeListArray.from_arrays(word_ends, found.flatten()).take(words.indices)
+        ends = np.append(0, np.cumsum(_sizes(each)))[np.cumsum(_sizes(split))]
         return np.insert(each.flatten().to_numpy(), ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+
+
+@cache
+def _encoder(definition: str) -> Encoder:
+    """One encoder a worker, which remembers words from task to task."""
+    return Encoder(definition)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str) -> None:
     """Write the ids of all ``docs`` (``doc_id``, ``text``) to the new folder ``out_dir``."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -100,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str) -> Non
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = _encoder(definition.value)
         names: list[pa.Array] = []
         lengths, ids, held = [], [], 0
 
@@ -111,7 +137,6 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str) -> Non
             return pa.RecordBatch.from_arrays([*columns, pa.array([held]), pa.array([data], pa.binary())], ["docs", "lengths", "n_ids", "data"])
 
         for rows, texts in pieces(batches, limit=TEXT_BYTES):
-            encoder = encoder or Encoder(definition.value)
             flat, sizes = encoder.encode(texts)
             ends, start = np.cumsum(sizes), 0
             while start < len(sizes):
