@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lodestone.llm import range_coder
 from lodestone.llm.words import map_arrow, pieces
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.operators.ordering import total_before
 from lodestone.session import load_table, work_dir
 
@@ -179,12 +180,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 if ends[-1] != len(ids):
                     raise ValueError("the lengths of a block's documents don't sum to its ids")
                 texts = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
-                block = pa.array(np.full(len(n), row.column("block")[0].as_py()))
-                yield pa.RecordBatch.from_arrays([row.column("docs").flatten(), block, pa.array(ends[:-1]), n, texts.cast(pa.binary())],
-                                                 ["doc_id", "block", "place", "n_tokens", "ids"])
+                starts = pa.array(row.column("before")[0].as_py() + ends[:-1])
+                yield pa.RecordBatch.from_arrays([row.column("docs").flatten(), starts, n, texts.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    read = map_arrow(blocks, documents, f"doc_id {id_type}, block bigint, place bigint, n_tokens bigint, ids binary")
-    return read.join(starts, "block").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    placed = blocks.join(broadcast_if_small(starts), "block")
+    return map_arrow(placed, documents, f"doc_id {id_type}, start bigint, n_tokens bigint, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None, out_dir: str | None = None) -> DataFrame:
