@@ -1,5 +1,8 @@
 """The article of a page is found whole and without what stands around it."""
 
+import re
+import time
+
 import pytest
 
 from lodestone.llm.pages import extract_pages, main_text
@@ -53,6 +56,29 @@ def test_lists_of_links_are_no_article(outer, links):
     assert main_text(page) == f"Title one two three By A. Writer {PROSE}Part Short. See this. {PROSE}".strip()
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<h2 id="related-work">Related work</h2>',
+        '<section id="recommendations"><p>We recommend rest.</p></section>',
+        '<p class="notice-period">The notice period is a month.</p>',
+        "<ul>" + "<li><a href=x>A book</a>, which tells more about this and that</li>" * 5 + "</ul>",
+        "<table>" + "<tr><td><a href=x>Name</a></td><td>12 of these and some more</td></tr>" * 5 + "</table>",
+        "super<wbr>cali<img src=x>fragi",
+    ],
+)
+@pytest.mark.parametrize("outer", ["<article>{}</article>", "<main>{}</main>"])
+def test_parts_of_an_article_stay(outer, part):
+    text = " ".join(re.sub("<[^>]*>", "", re.sub("</(p|h2|li|td|tr)>", " ", part)).split())
+    assert main_text(outer.format(f"<p>{PROSE}</p>{part}<p>{PROSE}</p>")) == f"{PROSE}{text} {PROSE}".strip()
+
+
+def test_many_unclosed_tags_take_seconds():
+    started = time.process_time()
+    assert main_text("<b>x</i>" * 100_000 + "<p>y" * 30_000).startswith("xxx")
+    assert time.process_time() - started < 20
+
+
 def test_pages(spark):
     rows = [(1, "u", "<p>é  x</p>", "t"), (2, None, None, "t"), (None, "v", "<div>" * 3000 + "deep", None), (1, "u", "<p>é  x</p>", "t"), (3, "w", "<p>word</p>" * 50_000, "t")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
