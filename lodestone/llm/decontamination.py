@@ -2,8 +2,8 @@
 
 The corpus is cut into shards of a few megabytes, and each gets a suffix array
 over its words.  Every suffix of the benchmark is looked up in every array by
-binary search; matches that go on from word to word join into the longest
-verbatim match.  Only words that the benchmark has can start a match, so the
+binary search, each distinct window once; matches that go on from word to word join
+into the longest verbatim match.  Only words that the benchmark has can start a match, so the
 arrays hold no other suffixes, which leaves out most of a corpus.
 
 The benchmark goes to the tasks in blocks of at most ``BLOCK_BYTES`` of text
@@ -41,11 +41,23 @@ class _Block:
         self.ids = np.array(ids, dtype=object)
         self.vocabulary = np.unique(words.hash)
         self.code = np.searchsorted(self.vocabulary, words.hash).astype(np.int64) + 1
-        self.item, self.place = words.doc, words.place
+        self.item = words.doc.astype(np.int64)
         self.left = words.count[words.doc] - words.place
         length = np.minimum(words.count, window)[words.doc]
-        self.start = np.flatnonzero(self.left >= length)
-        self.length = length[self.start]
+        starts = np.flatnonzero(self.left >= length)
+
+        # Of each distinct window one start is kept, and the items that have it as the number of a set.
+        order, numbers = _SuffixOrder(self.code, self.left), {}
+        start, size, sets = ([np.zeros(0, np.int64)] for _ in range(3))
+        for n in np.unique(length[starts]).tolist():
+            at = starts[length[starts] == n]
+            pairs, first = np.unique(np.stack([order.of(at, n), self.item[at]]), axis=1, return_index=True)
+            new = np.flatnonzero(np.diff(pairs[0], prepend=-1))
+            start.append(at[first[new]])
+            size.append(np.full(len(new), n))
+            sets.append(np.array([numbers.setdefault(items.tobytes(), len(numbers)) for items in np.split(pairs[1], new[1:])]))
+        self.start, self.length, self.set = (np.concatenate(x) for x in (start, size, sets))
+        self.sets = [np.frombuffer(items, np.int64) for items in numbers]
 
 
 def _runs(doc: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -82,38 +94,51 @@ class _SuffixOrder:
         return rank
 
 
-def _search(block: _Block, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """``(benchmark word, first match, last match, length)`` places in the suffix array of the piece, for each length."""
+def _search(block: _Block, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each length of windows, the words of the piece where one starts, and the set of items that have it."""
     found = np.searchsorted(block.vocabulary, words.hash)
     found = np.minimum(found, max(0, len(block.vocabulary) - 1))
     known = block.vocabulary[found] == words.hash if len(block.vocabulary) else np.zeros(len(words.hash), bool)
     left, n = _runs(words.doc, known), len(block.code)
     order = _SuffixOrder(np.concatenate([block.code, np.where(known, found + 1, 0)]), np.concatenate([block.left, left]))
     for length in np.unique(block.length).tolist():
-        tests, suffixes = block.start[block.length == length], np.flatnonzero(left >= length)
+        chosen, suffixes = block.length == length, np.flatnonzero(left >= length)
+        tests, sets = block.start[chosen], block.set[chosen]
         rank = order.of(np.concatenate([tests, suffixes + n]), length)
         array = np.argsort(rank[len(tests) :], kind="stable")
         ranked = rank[len(tests) :][array]
         low, high = (np.searchsorted(ranked, rank[: len(tests)], side) for side in ("left", "right"))
-        count = high - low
+        count = high - low  # windows are distinct, so no suffix is counted twice
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-        yield np.repeat(tests, count), suffixes[array[at]], length
+        yield suffixes[array[at]], np.repeat(sets, count), length
+
+
+def _stretches(doc: np.ndarray, owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join spans of the same document and owner that overlap or touch."""
+    order = np.lexsort((start, owner, doc))
+    doc, owner, start, stop = (x[order] for x in (doc, owner, start, stop))
+    group = np.cumsum(np.append(True, (np.diff(doc) != 0) | (np.diff(owner) != 0))) if len(doc) else doc
+    wide = int(stop.max(initial=0)) + 1
+    reach = np.maximum.accumulate(group * wide + stop) - group * wide  # the furthest stop so far, within the group
+    first = np.flatnonzero(np.append(True, (np.diff(group) != 0) | (start[1:] > reach[:-1]))) if len(doc) else doc
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return doc[first], owner[first], start[first], reach[last]
 
 
 def _matches(block: _Block, words: Words) -> dict[int, list[tuple[str, int, int]]]:
-    """For each row, ``(item, first word, words)`` of every longest verbatim match."""
-    parts = [(words.doc[at], block.item[test], words.place[at] - block.place[test], words.place[at], np.full(len(at), length)) for test, at, length in _search(block, words)]
-    if not parts or not sum(len(p[0]) for p in parts):
+    """For each row, ``(item, first word, words)`` of every stretch that windows of the item cover."""
+    parts = [(words.doc[at].astype(np.int64), sets, words.place[at].astype(np.int64), words.place[at].astype(np.int64) + length) for at, sets, length in _search(block, words)]
+    if not parts:
         return {}
-    doc, item, shift, place, length = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.lexsort((place, shift, item, doc))
-    doc, item, shift, place, length = (x[order] for x in (doc, item, shift, place, length))
-    new = np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(place) != 1))
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(new)) - 1
+    # Windows with the same items join first, so that a passage that many items share is taken apart only once.
+    doc, sets, start, stop = _stretches(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    items = [block.sets[i] for i in sets.tolist()]
+    size = np.array([len(i) for i in items], np.int64)
+    doc, start, stop = (np.repeat(x, size) for x in (doc, start, stop))
+    doc, item, start, stop = _stretches(doc, np.concatenate([np.zeros(0, np.int64), *items]), start, stop)
     found: dict[int, list[tuple[str, int, int]]] = {}
-    for d, i, start, size in zip(doc[first].tolist(), block.ids[item[first]], place[first].tolist(), (place[last] - place[first] + length[last]).tolist(), strict=True):
-        found.setdefault(d, []).append((i, start, size))
+    for d, i, first, n in zip(doc.tolist(), block.ids[item], start.tolist(), (stop - start).tolist(), strict=True):
+        found.setdefault(d, []).append((i, first, n))
     return found
 
 
@@ -132,8 +157,8 @@ _SCHEMA = "doc_id long, text_key long, n_words long, matches array<struct<item_i
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """For every document ``doc_id``, ``text_key`` (the text's ``xxhash64``), ``n_words``, ``n_hit`` and ``matches``.
 
-    ``matches`` holds ``(item_id, start, length)`` for every longest verbatim
-    match, in words; ``n_hit`` counts the words that matches cover.
+    ``matches`` holds ``(item_id, start, length)``, in words, for every stretch that
+    windows of an item cover without a gap; ``n_hit`` counts the words that matches cover.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))

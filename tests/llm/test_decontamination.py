@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from lodestone.llm import decontamination
 from lodestone.llm.decontamination import benchmark_matches, without_benchmark
+from lodestone.llm.words import ALPHANUMERIC, Words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -54,3 +57,17 @@ def test_longest_match_and_its_place(spark):
     empty = items.limit(0)
     assert without_benchmark(docs, empty, 3).collect() == docs.collect()
     assert benchmark_matches(docs.limit(0), items, 3).count() == 0
+
+
+def test_long_repeated_text_takes_little_memory():
+    def block(*texts):
+        return decontamination._Block([str(i) for i in range(len(texts))], list(texts), 10)
+
+    text = "again " * 50_000 + "something else " + "again " * 50_000
+    words = Words(pa.array([text, "again " * 9], pa.large_string()), ALPHANUMERIC)
+    tracemalloc.start()
+    found = decontamination._matches(block("again " * 2_000, "once " + "again " * 2_000), words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {0: [("0", 0, 50_000), ("0", 50_002, 50_000), ("1", 0, 50_000), ("1", 50_002, 50_000)]}
+    assert peak < 200_000_000
