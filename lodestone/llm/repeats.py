@@ -8,10 +8,10 @@ prefixes fits into the memory of one task.  In a group's subtree the nodes of
 ``window`` or more words are the repeats; overlapping windows of one document
 join into its maximal repeats, the spans that are cut out.
 
-A suffix travels as a 64-bit label of its first ``window`` words, since only
+A suffix travels as an 80-bit label of its first ``window`` words, since only
 nodes of that depth decide what goes.  Each piece of text first merges its own
-repeats, so that even a passage that stands in every document costs a task a
-few rows.
+repeats.  Places that are known to be repeats by then don't go to a subtree, so that
+even a passage that stands in every document costs its subtree one row a piece.
 
 * A document is cut only where an earlier one, with a smaller id, has the
   passage; a document that repeats itself keeps all its copies.
@@ -39,9 +39,8 @@ WINDOW = 13
 GROUP_SUFFIXES = 2_000_000
 #: Words of text in one bucket of the last join, where spans meet their texts.
 BUCKET_WORDS = 2_000_000
-#: Prefixes are counted in 2**CELL_BITS cells for each length.  Each further bit
-#: allows twice the corpus; 14 suit about a terabyte.
-CELL_BITS = 14
+#: Prefixes are counted in so many cells for each group, and in 2**14 at least.
+CELLS_A_GROUP = 32
 
 _NO_ID = np.iinfo(np.int64).min
 
@@ -50,6 +49,12 @@ def _prefix_lengths(window: int) -> list[int]:
     return sorted({1, min(3, window), window})
 
 
+def _cell_bits(docs: DataFrame, group_suffixes: int) -> int:
+    """Bits of a cell's number, by the size of the corpus; a word with its space takes five bytes or more on average."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(14, (size // 5 * CELLS_A_GROUP // group_suffixes).bit_length())
+
+
 def _suffixes(words: Words, window: int, cell_bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Start and label of every suffix, and its prefix's cell for every prefix length."""
     start = np.flatnonzero(words.place + window <= words.count[words.doc])
@@ -117,10 +122,12 @@ def _tags(texts: pa.LargeStringArray) -> np.ndarray:
 
 
 def repeated_windows(
-    docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES, cell_bits: int = CELL_BITS, buckets: int | None = None
+    docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES, cell_bits: int | None = None, buckets: int | None = None
 ) -> tuple[DataFrame, int]:
     """``((bucket, places), buckets)``: where windows start that an earlier document has, packed by bucket of ids."""
+    cell_bits = cell_bits or _cell_bits(docs, group_suffixes)
     table, n_words = subtree_groups(docs, window, group_suffixes, cell_bits)
+    groups = int(table.max()) + 1
     buckets = buckets or max(1, -(-n_words // BUCKET_WORDS))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,45 +137,58 @@ def repeated_windows(
             group = np.full(len(start), -1, np.int32)
             for level, cell in enumerate(cells):
                 group = np.where(group < 0, table[level][cell], group)
-            # A repeat within the piece stays behind here; only its earliest document goes on.
-            doc = ids[words.doc[start]]
-            first, run = _earliest(label, doc)
-            known = doc > first[run]
-            order = np.argsort(group, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                if len(part):
-                    old, new = part[known[part]], part[~known[part]]
-                    place = lambda x: _pack(doc[x], tags[words.doc[start[x]]], words.place[start[x]])
-                    yield pa.RecordBatch.from_pylist(
-                        [{"part": int(group[part[0]]), "labels": label[new].tobytes(), "places": place(new), "known": place(old)}], _SPLIT
-                    )
+            # Of a repeat within the piece only the earliest document goes to a subtree; the other places go to their
+            # bucket, by way of a part of their own.
+            doc, more = ids[words.doc[start]], _more_bits(words, window, start)
+            first, run = _earliest(label, more, doc)
+            part = np.where(doc > first[run], groups + _bucket(doc, buckets), group)
+            order = np.argsort(part, kind="stable")
+            for x in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(x):
+                    labels = b"" if part[x[0]] >= groups else label[x].tobytes() + more[x].tobytes()
+                    places = _pack(doc[x], tags[words.doc[start[x]]], words.place[start[x]])
+                    yield pa.RecordBatch.from_pylist([{"part": int(part[x[0]]), "labels": labels, "places": places}], _SPLIT)
 
     def subtree(rows: pa.Table) -> pa.Table:
-        label = np.frombuffer(b"".join(rows["labels"].to_pylist()), np.uint64)
         doc, tag, place = _unpack(rows["places"].to_pylist())
-        first, run = _earliest(label, doc)
-        cut = doc > first[run]
-        more = _unpack(rows["known"].to_pylist())
-        doc, tag, place = (np.concatenate([x[cut], y]) for x, y in zip((doc, tag, place), more, strict=True))
+        if rows["part"][0].as_py() < groups:
+            labels = rows["labels"].to_pylist()
+            label = np.concatenate([np.frombuffer(x, np.uint64, len(x) // 10) for x in labels])
+            more = np.concatenate([np.frombuffer(x, np.uint16, len(x) // 10, len(x) // 10 * 8) for x in labels])
+            first, run = _earliest(label, more, doc)
+            cut = doc > first[run]
+            doc, tag, place = doc[cut], tag[cut], place[cut]
         order = np.lexsort((place, tag, doc))
         doc, tag, place = doc[order], tag[order], place[order]
         bucket = _bucket(doc, buckets)
         out = [(b, np.flatnonzero(bucket == b)) for b in np.unique(bucket)]
         return pa.table({"bucket": pa.array([int(b) for b, _ in out], pa.int32()), "places": pa.array([_pack(doc[x], tag[x], place[x]) for _, x in out], pa.binary())})
 
-    parts = map_arrow(docs.select("doc_id", "text"), split, "part int, labels binary, places binary, known binary")
+    parts = map_arrow(docs.select("doc_id", "text"), split, "part int, labels binary, places binary")
     return parts.groupBy("part").applyInArrow(subtree, "bucket int, places binary"), buckets
 
 
-_SPLIT = pa.schema([("part", pa.int32()), ("labels", pa.binary()), ("places", pa.binary()), ("known", pa.binary())])
+_SPLIT = pa.schema([("part", pa.int32()), ("labels", pa.binary()), ("places", pa.binary())])
+
+
+def _more_bits(words: Words, window: int, start: np.ndarray) -> np.ndarray:
+    """16 further bits of each label, from other products of the words' hashes."""
+    more = np.zeros(len(start), np.uint64)
+    for j in range(window):
+        more = more * np.uint64(0xD6E8FEB86659FD93) + (words.hash[start + j] >> np.uint64(7))
+    return (mix(more) >> np.uint64(48)).astype(np.uint16)
 
 
-def _earliest(label: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _earliest(label: np.ndarray, more: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id for each distinct label, and which of these each row has."""
     if not len(label):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     order = np.argsort(label)
-    new = np.append(True, np.diff(label[order]) != 0)
+    same, differ = np.diff(label[order]) == 0, np.diff(more[order]) != 0
+    if (same & differ).any():  # rare enough to sort again
+        order = np.lexsort((more, label))
+        same, differ = np.diff(label[order]) == 0, np.diff(more[order]) != 0
+    new = np.append(True, ~same | differ)
     run = np.empty(len(label), np.int64)
     run[order] = np.cumsum(new) - 1
     return np.minimum.reduceat(doc[order], np.flatnonzero(new)), run

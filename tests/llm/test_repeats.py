@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from lodestone.llm.repeats import remove_repeats
+from lodestone.llm.repeats import _earliest, remove_repeats
 
 
 def plain(rows, window):
@@ -44,3 +45,15 @@ def test_spans_are_maximal_repeats(spark):
 def test_no_rows_and_clashing_columns(spark):
     df = spark.createDataFrame([], "doc_id long, text string, bucket int, places string")
     assert result(df, 3) == []
+
+
+def test_labels_that_clash_are_told_apart():
+    label, more = np.array([7, 7, 7, 5, 7], np.uint64), np.array([1, 2, 1, 1, 2], np.uint16)
+    first, run = _earliest(label, more, np.array([4, 3, 9, 1, 8]))
+    assert first[run].tolist() == [4, 3, 4, 1, 3]
+
+
+def test_a_passage_in_every_document(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    df = spark.createDataFrame([(i, f"own{i} {passage} end{i}") for i in range(3000)], "doc_id long, text string")
+    assert result(df, 13) == [(i, 22, 20 if i else 0, f"own{i} end{i}" if i else f"own0 {passage} end0") for i in range(3000)]
