@@ -1,4 +1,4 @@
-"""Frequent itemsets: item support, Apriori levels, SON's two passes.
+"""Frequent itemsets: item support, Apriori levels, SON's two passes, FP-growth.
 
 Baskets are rows ``(basket_id, items)`` with sorted distinct items and an
 optional grouping column (a store, a SON chunk).  Every operator works per
@@ -6,24 +6,36 @@ group, with a per-group minimum count, so one Spark job mines all groups at
 once.
 
 Counting never enumerates all subsets of a basket.  Pairs are formed inside
-each basket's array of frequent items.  Larger candidates are counted by
-joining them to the baskets on their rarest item (the one with the lowest
-support), which keeps hot items from becoming hot join keys, and then
-checking containment of the remaining items in the basket array.
+each basket's array of frequent items.  Larger candidates stand in a prefix tree
+that every task walks once per basket, so no basket is copied or shuffled.
+
+``fp_growth`` needs no candidates.  Each basket, its most frequent item first, goes to
+the parts that own its items, cut after the last item that the part owns.  A part
+builds a prefix tree of what it gets and grows the itemsets whose rarest item it owns.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.operators.joins import broadcast_if_small
-from lodestone.session import cut_lineage
+from lodestone.operators.prefix_trees import BasketTree, CandidateTree
+from lodestone.session import cut_lineage, ship_package
 
 GROUP = "_group"
+#: Items in one prefix tree of candidates, which goes to every executor (about 300 bytes each).
+TREE_ITEMS = 200_000
+#: Occurrences of frequent items that one part of FP-growth owns.
+PART_ITEMS = 1_000_000
 
 
 def min_count_for(support: float, n: int, floor: int = 1) -> int:
@@ -83,31 +95,47 @@ def pairs_in_arrays(baskets: DataFrame, items: str = "items") -> DataFrame:
     )
 
 
-def _keyed_by_rarest(candidates: DataFrame, singles: DataFrame) -> DataFrame:
-    """Add ``key``: the candidate's item with the lowest support (ties: smallest)."""
-    exploded = candidates.select(GROUP, "itemset", F.explode("itemset").alias("item"))
-    ranked = exploded.join(singles.select(GROUP, "item", "support"), [GROUP, "item"])
-    return ranked.groupBy(GROUP, "itemset").agg(F.min(F.struct("support", "item")).alias("_k")).select(
-        GROUP, "itemset", F.col("_k.item").alias("key")
-    )
+def _candidate_trees(candidates: DataFrame) -> Iterator[CandidateTree]:
+    """The candidates as trees of at most about ``TREE_ITEMS`` items each, one of which the driver holds at a time."""
+    total = candidates.agg(F.sum(F.size("itemset"))).first()[0] or 0
+    blocks = -(-total // TREE_ITEMS)
+    for block in range(blocks):
+        # Candidates with the same two first items stay together and share their nodes.
+        rows = candidates.where(F.pmod(F.xxhash64(F.slice("itemset", 1, 2)), F.lit(blocks)) == block)
+        yield CandidateTree((r[GROUP], r.itemset) for r in rows.select(GROUP, "itemset").toLocalIterator())
+
+
+def _counted(baskets: DataFrame, tree: CandidateTree) -> DataFrame:
+    """``(_group, itemset, support)`` within each task, for the candidates of ``tree`` that occur."""
+    shared = baskets.sparkSession.sparkContext.broadcast(tree)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, types = Counter(), None
+        for batch in batches:
+            types = batch.schema.types
+            for group, items in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                shared.value.count(group, items, found)
+        if found:
+            groups, itemsets = zip(*(shared.value.candidates[i] for i in found), strict=True)
+            columns = [pa.array(groups, types[0]), pa.array(itemsets, pa.list_(types[1].value_type)), pa.array(list(found.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [GROUP, "itemset", "support"])
 
+    kinds = dict(baskets.dtypes)
+    return baskets.mapInArrow(count, f"{GROUP} {kinds[GROUP]}, itemset {kinds['items']}, support bigint")
 
-def count_candidates(baskets: DataFrame, candidates: DataFrame, singles: DataFrame, items: str = "items") -> DataFrame:
+
+def count_candidates(baskets: DataFrame, candidates: DataFrame, items: str = "items") -> DataFrame:
     """Exact support of every candidate ``(_group, itemset)`` over the baskets.
 
-    Candidates whose support is 0 are returned with 0.
+    Only counts are shuffled.  The baskets are read once for every ``TREE_ITEMS`` items
+    of candidates.  Candidates whose support is 0 are returned with 0.
     """
-    keyed = _keyed_by_rarest(candidates, singles)
-    exploded = baskets.select(GROUP, F.col(items).alias("_items"), F.explode(items).alias("key"))
-    hits = (
-        exploded.join(keyed, [GROUP, "key"])
-        .where(F.forall("itemset", lambda x: F.array_contains("_items", x)))
-        .groupBy(GROUP, "itemset")
-        .agg(F.count("*").alias("support"))
-    )
-    return candidates.select(GROUP, "itemset").join(hits, [GROUP, "itemset"], "left").select(
-        GROUP, "itemset", F.coalesce(F.col("support"), F.lit(0)).cast("bigint").alias("support")
-    )
+    ship_package(baskets.sparkSession)
+    ordered = baskets.select(GROUP, F.array_sort(items).alias("items"))
+    wanted = candidates.select(GROUP, F.col("itemset"))
+    hits = [_counted(ordered, tree) for tree in _candidate_trees(wanted)]
+    zeros = wanted.withColumn("support", F.lit(0).cast("bigint"))
+    return reduce(DataFrame.unionByName, hits, zeros).groupBy(GROUP, "itemset").agg(F.sum("support").alias("support"))
 
 
 def next_candidates(frequent: DataFrame, k: int) -> DataFrame:
@@ -151,8 +179,13 @@ class Thresholds:
     def apply(self, df: DataFrame) -> DataFrame:
         if self.table is None:
             return df.where(F.col("support") >= F.lit(self.constant))
-        joined = df.join(broadcast_if_small(self.table), GROUP)
-        return joined.where(F.col("support") >= F.col("min_count")).drop("min_count")
+        return self.attach(df).where(F.col("support") >= F.col("min_count")).drop("min_count")
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """``df`` with the ``min_count`` of each row's group."""
+        if self.table is None:
+            return df.withColumn("min_count", F.lit(self.constant).cast("bigint"))
+        return df.join(broadcast_if_small(self.table), GROUP)
 
 
 def apriori(
@@ -165,8 +198,7 @@ def apriori(
     """All frequent itemsets ``(_group, itemset, size, support)``, level by level.
 
     Level 1 counts items; level 2 counts pairs inside the baskets trimmed to
-    frequent items; later levels count pruned candidates by the rarest-item
-    join.  Each level's frequent sets are checkpointed (they are small) so
+    frequent items; later levels count pruned candidates in a prefix tree.  Each level's frequent sets are checkpointed (they are small) so
     the loop's plans stay flat.  Stops when a level is empty or at
     ``max_size``.
     """
@@ -186,10 +218,52 @@ def apriori(
         cands = cut_lineage(next_candidates(level, k))
         if cands.isEmpty():
             break
-        level = cut_lineage(thresholds.apply(count_candidates(trimmed, cands, singles)))
+        level = cut_lineage(thresholds.apply(count_candidates(trimmed, cands)))
     return _stack(levels)
 
 
+def fp_growth(
+    baskets: DataFrame, thresholds: Thresholds, items: str = "items", group: str | None = None, part_items: int = PART_ITEMS
+) -> DataFrame:
+    """All frequent itemsets ``(_group, itemset, size, support)``, as ``apriori`` finds them, in a fixed number of jobs.
+
+    Equal baskets, and equal beginnings within a part, are counted together before they
+    are shuffled.  There are as many parts as keep each at about ``part_items`` items of
+    its own; an item in very many baskets comes first in them, so little stands above it.
+    """
+    ship_package(baskets.sparkSession)
+    b = with_group(baskets, group).select("basket_id", GROUP, F.array_distinct(items).alias("items"))
+    singles = cut_lineage(thresholds.apply(item_support(b, "items", GROUP)))
+    parts = -(-(singles.agg(F.sum("support")).first()[0] or 0) // part_items) or 1
+    parts = max(parts, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    known = broadcast_if_small(singles.select(GROUP, "item", (-F.col("support")).alias("rarity")))
+    by_frequency = F.array_sort(F.collect_list(F.struct("rarity", "item")))
+    paths = (
+        b.select("basket_id", GROUP, F.explode("items").alias("item")).join(known, [GROUP, "item"])
+        .groupBy(GROUP, "basket_id").agg(by_frequency["item"].alias("path"))
+        .groupBy(GROUP, "path").agg(F.count("*").alias("n"))
+    )
+    owner = lambda item: F.pmod(F.xxhash64(item), F.lit(parts)).cast("int")
+    paths = paths.withColumn("_owners", F.transform("path", owner)).withColumn("part", F.explode(F.array_distinct("_owners")))
+    last = F.size("path") - F.array_position(F.reverse("_owners"), F.col("part")) + 1
+    cut = paths.select(GROUP, "part", F.slice("path", F.lit(1), last.cast("int")).alias("path"), "n").groupBy(GROUP, "part", "path").agg(F.sum("n").alias("n"))
+    own = F.filter("path", lambda item: owner(item) == F.col("part"))
+    shares = thresholds.attach(cut.withColumn("own", own))
+
+    def grow(rows: pa.Table) -> pa.Table:
+        ends = set(pc.list_flatten(rows["own"]).to_pylist())
+        tree = BasketTree(zip(rows["path"].to_pylist(), rows["n"].to_pylist(), strict=True))
+        found = list(tree.grow(rows["min_count"][0].as_py(), ends))
+        itemsets, support = zip(*found, strict=True) if found else ((), ())
+        groups = pa.array([rows[GROUP][0].as_py()] * len(found), rows[GROUP].type)
+        return pa.table({GROUP: groups, "itemset": pa.array(itemsets, pa.list_(rows["path"].type.value_type)), "support": pa.array(support, pa.int64())})
+
+    kinds = dict(shares.dtypes)
+    grown = shares.groupBy(GROUP, "part").applyInArrow(grow, f"{GROUP} {kinds[GROUP]}, itemset {kinds['path']}, support bigint")
+    return _stack([grown.withColumn("itemset", F.array_sort("itemset"))])
+
+
 def _stack(levels: list[DataFrame]) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:
@@ -231,4 +305,4 @@ def support_in(baskets: DataFrame, itemsets: DataFrame, group: str) -> DataFrame
     wanted = cut_lineage(itemsets.select(GROUP, "itemset").distinct())
     b = with_group(baskets, group).select("basket_id", GROUP, "items")
     trimmed = cut_lineage(_trim_to_frequent(b, "items", wanted.select(GROUP, F.explode("itemset").alias("item")).distinct()))
-    return count_candidates(trimmed, wanted, item_support(trimmed, "items", GROUP))
+    return count_candidates(trimmed, wanted)

@@ -19,9 +19,10 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequent(baskets: DataFrame, support: float, items: str = "items", max_size: int | None = None) -> DataFrame:
-    n = baskets.count()
-    thresholds = its.Thresholds(constant=its.min_count_for(support, n))
-    return its.apriori(baskets, thresholds, items, max_size=max_size)
+    """Frequent itemsets, level by level if only small ones are wanted, or else by FP-growth."""
+    baskets = cut_lineage(baskets.select("basket_id", items))  # counted and mined, so parsed or joined once
+    thresholds = its.Thresholds(constant=its.min_count_for(support, baskets.count()))
+    return its.apriori(baskets, thresholds, items, max_size=max_size) if max_size else its.fp_growth(baskets, thresholds, items)
 
 
 def read_basket_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,8 +80,7 @@ def count_candidate_itemsets(
     n = baskets.count()
     min_count = its.min_count_for(support, n)
     cands = son_candidates(spark, data_dir, support, chunks).select(F.lit(0).alias(its.GROUP), "itemset")
-    singles = its.item_support(baskets, "items", its.GROUP)
-    counted = its.count_candidates(baskets, cands, singles)
+    counted = its.count_candidates(baskets, cands)
     return counted.select("itemset", "support", (F.col("support") >= F.lit(min_count)).alias("frequent"))
 
 
@@ -119,11 +119,11 @@ def frequent_itemsets_per_store(
     spark: SparkSession, data_dir: str, support: float = 0.02, floor: int = 10
 ) -> DataFrame:
     """Frequent itemsets of each store, each store with its own minimum count."""
-    baskets = _baskets(spark, data_dir).where(F.col("store_id").isNotNull())
+    baskets = cut_lineage(_baskets(spark, data_dir).where(F.col("store_id").isNotNull()).select("basket_id", "store_id", "items"))
     table = baskets.groupBy(F.col("store_id").alias(its.GROUP)).agg(
         its.min_count_column(support, F.count("*"), floor).alias("min_count")
     )
-    f = its.apriori(baskets, its.Thresholds(table=table), group="store_id")
+    f = its.fp_growth(baskets, its.Thresholds(table=table), group="store_id")
     return f.select(F.col(its.GROUP).cast("int").alias("store_id"), "itemset", "support")
 
 
@@ -187,7 +187,7 @@ def itemset_trends_job(
     baskets = cut_lineage(rows.select("basket_id", "items", F.trunc("closed_at", "month").alias("month")))
     months = cut_lineage(baskets.groupBy("month").agg(F.count("*").alias("n")))
     table = months.select(F.col("month").alias(its.GROUP), its.min_count_column(support, F.col("n"), floor).alias("min_count"))
-    found = its.apriori(baskets, its.Thresholds(table=table), group="month")
+    found = its.fp_growth(baskets, its.Thresholds(table=table), group="month")
     frequent = cut_lineage(found.select(F.col(its.GROUP).alias("month"), "itemset", "support"))
     before = F.add_months("month", -1)
     earlier = its.support_in(baskets, frequent.select(before.alias(its.GROUP), "itemset"), "month").select(

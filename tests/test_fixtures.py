@@ -115,7 +115,7 @@ def test_son_equals_apriori_for_any_chunking(spark):
     table = its.son_chunk_thresholds(df, "_chunk", mc, n)
     cands = its.apriori(df, its.Thresholds(table=table), group="_chunk").select(F.lit(0).alias(its.GROUP), "itemset").distinct()
     b = its.with_group(df, None)
-    counted = its.count_candidates(b, cands, its.item_support(b, "items", its.GROUP))
+    counted = its.count_candidates(b, cands)
     frequent = {tuple(r.itemset): r.support for r in counted.where(F.col("support") >= mc).collect()}
     assert frequent == mine(spark, 0.3)
 
