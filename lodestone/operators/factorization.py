@@ -16,6 +16,8 @@ Ratings are cells ``(user_id, movie_id, rating)``; factors are rows
 
 Both take their RMSE from the sums of the movie half-step, so an iteration joins
 the ratings to factors twice and never just to score them.  Each iteration checkpoints both factor tables.
+Factors are broadcast up to ``FACTOR_BYTES``; larger ones go to the blocks of ratings
+that need them (``rating_blocks``).
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestone.operators.joins import broadcast_if_small
+from lodestone.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from lodestone.operators.rating_blocks import RatingBlocks
 from lodestone.session import cut_lineage
 
 USER = "user_id"
 ITEM = "movie_id"
+FACTOR_BYTES = MAX_BROADCAST_BYTES
 
 
 @dataclass
@@ -65,16 +69,20 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _shared(factors: DataFrame, key: str, rank: int, rows: int | None) -> DataFrame:
-    """Factors ``(key, _v)`` to join to ratings, broadcast where they are small."""
-    size = None if rows is None else rows * (rank + 2) * 8
-    return broadcast_if_small(factors.select(key, F.col("features").alias("_v")), size)
+def _with_factors(cells: DataFrame | RatingBlocks, own: str, other: str, factors: DataFrame, rank: int, rows: int | None) -> DataFrame:
+    """Each rating of ``own`` with the other side's factors as ``_v``."""
+    shared = factors.select(other, F.col("features").alias("_v"))
+    rows = factors.count() if rows is None else rows
+    if isinstance(cells, RatingBlocks):
+        if rows * (rank + 2) * 8 > FACTOR_BYTES:
+            return cells.with_factors(own, other, shared)
+        cells = cells.cells
+    return cells.select(own, other, "rating").join(broadcast_if_small(shared, rows * (rank + 2) * 8, FACTOR_BYTES), other)
 
 
-def _sums(cells: DataFrame, own: str, other_factors: DataFrame, other: str, rank: int, rows: int | None) -> DataFrame:
+def _sums(cells: DataFrame | RatingBlocks, own: str, other_factors: DataFrame, other: str, rank: int, rows: int | None) -> DataFrame:
     """Per ``own`` id: ``G_pq = Σ v_p v_q``, ``b_p = Σ r v_p``, ``Σ r²`` and the count over its cells."""
-    f = _shared(other_factors, other, rank, rows)
-    joined = cells.select(own, other, "rating").join(f, other)
+    joined = _with_factors(cells, own, other, other_factors, rank, rows)
     aggs = [F.sum(F.col("rating") * F.col("rating")).alias("_rr"), F.count("*").alias("_cells")]
     for p in range(rank):
         aggs.append(F.sum(F.col("rating") * F.col("_v")[p]).alias(f"_b{p}"))
@@ -84,7 +92,7 @@ def _sums(cells: DataFrame, own: str, other_factors: DataFrame, other: str, rank
 
 
 def coordinate_sweep(
-    cells: DataFrame,
+    cells: DataFrame | RatingBlocks,
     own_factors: DataFrame,
     own: str,
     other_factors: DataFrame,
@@ -149,7 +157,7 @@ def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
 
 
 def ridge_solve(
-    cells: DataFrame, own_ids: DataFrame, own: str, fixed: DataFrame, other: str, rank: int, reg: float,
+    cells: DataFrame | RatingBlocks, own_ids: DataFrame, own: str, fixed: DataFrame, other: str, rank: int, reg: float,
     fixed_rows: int | None = None, fixed_gram: np.ndarray | None = None,
 ) -> DataFrame:
     """ALS half-step: ``x_i = (YᵀY + reg·n·I)⁻¹ Yᵀ r_i`` for every ``own`` id.
@@ -162,10 +170,8 @@ def ridge_solve(
     g = gram_matrix(fixed, rank) if fixed_gram is None else fixed_gram
     a = g + reg * n * np.eye(rank)
     inv = np.linalg.inv(a)
-    f = _shared(fixed, other, rank, n)
     b = (
-        cells.select(own, other, "rating")
-        .join(f, other)
+        _with_factors(cells, own, other, fixed, rank, n)
         .groupBy(own)
         .agg(*[F.sum(F.col("rating") * F.col("_v")[p]).alias(f"_b{p}") for p in range(rank)])
     )
@@ -221,14 +227,15 @@ def uv_decompose(
     v = cut_lineage(items if items is not None else ones_factors(train.select(ITEM).distinct(), ITEM, rank))
     n_u, n_v = u.count(), v.count()
     trace = []
-    for _ in range(iterations):
-        u = cut_lineage(coordinate_sweep(train, u, USER, v, ITEM, rank, other_rows=n_v))
-        v = cut_lineage(coordinate_sweep(train, v, ITEM, u, USER, rank, freeze_zero=True, other_rows=n_u))
-        n, error = v.agg(F.sum("cells"), F.sum("squared_error")).first()
-        if untrained:
-            scored = rmse_observed(negative, u, v).first()
-            n, error = n + scored["cells"], error + scored["cells"] * (scored["rmse"] or 0.0) ** 2
-        trace.append((error / n) ** 0.5 if n else float("nan"))
+    with RatingBlocks(train) as blocks:
+        for _ in range(iterations):
+            u = cut_lineage(coordinate_sweep(blocks, u, USER, v, ITEM, rank, other_rows=n_v))
+            v = cut_lineage(coordinate_sweep(blocks, v, ITEM, u, USER, rank, freeze_zero=True, other_rows=n_u))
+            n, error = v.agg(F.sum("cells"), F.sum("squared_error")).first()
+            if untrained:
+                scored = rmse_observed(negative, u, v).first()
+                n, error = n + scored["cells"], error + scored["cells"] * (scored["rmse"] or 0.0) ** 2
+            trace.append((error / n) ** 0.5 if n else float("nan"))
     return FactorModel(u.select(USER, "features"), v.select(ITEM, "features"), _trace_frame(spark, trace))
 
 
@@ -260,10 +267,11 @@ def als(
     gv = gram_matrix(v, rank)
     u = None
     trace = []
-    for _ in range(iterations):
-        u = cut_lineage(ridge_solve(r, user_ids, USER, v, ITEM, rank, reg, fixed_rows=n_v, fixed_gram=gv))
-        gu = gram_matrix(u, rank)
-        v = cut_lineage(ridge_solve(r, item_ids, ITEM, u, USER, rank, reg, fixed_rows=n_u, fixed_gram=gu))
-        gv = gram_matrix(v, rank)
-        trace.append(_full_error(squares, v.agg(F.sum("fit")).first()[0], gu, gv, n_u * n_v))
+    with RatingBlocks(r) as blocks:
+        for _ in range(iterations):
+            u = cut_lineage(ridge_solve(blocks, user_ids, USER, v, ITEM, rank, reg, fixed_rows=n_v, fixed_gram=gv))
+            gu = gram_matrix(u, rank)
+            v = cut_lineage(ridge_solve(blocks, item_ids, ITEM, u, USER, rank, reg, fixed_rows=n_u, fixed_gram=gu))
+            gv = gram_matrix(v, rank)
+            trace.append(_full_error(squares, v.agg(F.sum("fit")).first()[0], gu, gv, n_u * n_v))
     return FactorModel(u.select(USER, "features"), v.select(ITEM, "features"), _trace_frame(spark, trace))

@@ -91,12 +91,15 @@ class BagOfWords(Parsed):
 def read_bag_of_words_file(spark: SparkSession, path: str) -> BagOfWords:
     """Word counts from a file of ``doc word count`` lines below three header lines.
 
+    The file may be a folder of parts; the first part by name begins with the header.
     The header lines hold one number each: documents, words and body lines.  A
     document or word number beyond the header's is an error.  Other lines that
     aren't three whole numbers are quarantined.
     """
     lines = read_lines(spark, path)
-    header = [r.line for r in lines.where("_metadata.file_block_start = 0").head(3)]
+    part = min(lines.inputFiles(), default="")
+    same = F.col("_metadata.file_path").isin(part, part.replace("file:///", "file:/", 1))  # Spark writes local paths either way
+    header = [r.line for r in lines.where(same & (F.col("_metadata.file_block_start") == 0)).head(3)]
     if len(header) < 3 or not all(h.strip().isdecimal() for h in header):
         raise ValueError(f"{path} doesn't start with three header lines of one number each")
     documents, words, _ = (int(h) for h in header)

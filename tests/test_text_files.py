@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lodestone.plans import factorization_jobs, itemset_jobs, matrix_jobs, text_file_jobs
+from lodestone.sources import text_files
 
 
 def folder(out_dir: str, *files: str) -> str:
@@ -103,3 +104,8 @@ def test_table_readers_write_their_quarantine(spark, data_root, out_dir):
         raw = spark.read.parquet(f"{tables}/{table}.parquet")
         kept = spark.read.parquet(f"{out_dir}/{table}/quarantine")
         assert kept.where(f"{key} is null").count() == raw.where(f"{key} is null").count()
+
+
+def test_bag_of_words_in_parts(spark, out_dir):
+    bag = text_files.read_bag_of_words_file(spark, folder(out_dir, "2\n3\n5\n1 1 1\n", *["2 2 5\n"] * 4))
+    assert (bag.documents, bag.words, bag.rows.count()) == (2, 3, 5)
