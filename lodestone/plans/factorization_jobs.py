@@ -314,6 +314,8 @@ def shrunk_movie_means(train: DataFrame) -> tuple[DataFrame, float]:
         F.sum("n").alias("N"), F.sum("s").alias("S"), F.count("*").alias("M"),
         F.sum("ss").alias("SS"), F.sum(F.col("s") * F.col("s") / F.col("n")).alias("SM"),
     ).first()
+    if not g["N"]:  # nothing to learn from
+        return per_movie.select("movie_id", F.lit(float("nan")).alias("prediction")), float("nan")
     total, m = float(g["N"]), float(g["M"])
     mu = g["S"] / total
     within = (g["SS"] - g["SM"]) / max(total - m, 1.0)
@@ -420,13 +422,13 @@ def recommendation_backtest_job(spark: SparkSession, data_dir: str, k: int = 10,
 def ratings_upsert_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_unit: str = "month"
 ) -> DataFrame:
-    """Merge received ratings, batch by batch of ``ingested_at``, into a stored table.
+    """Merge received ratings, in batches by ``ingested_at``, into a stored table.
 
-    Invalid rows of a batch go to ``quarantine/batch=<period>``.  Merging a
-    batch writes the next ``current/version=<n>`` and then notes the batch's row
-    count and checksum in ``applied/version=<n>``.  A rerun skips batches that
-    are noted as they are now; one that has since received more rows, or was
-    interrupted, is merged again, which changes nothing for rows merged before.
+    Invalid rows of a batch go to ``quarantine/batch=<period>``.  A run merges all
+    batches that are new in one pass, writes the next ``current/version=<n>`` and then
+    notes every batch's row count and checksum in ``applied/version=<n>``.  A rerun skips
+    batches that are noted as they are now; one that has since received more rows, or
+    was interrupted, is merged again, which changes nothing for rows merged before.
     The merge keeps per (user, movie) the valid row with the latest rated_at,
     then ingested_at, then rating, so a late older rating never replaces a
     newer one.
@@ -437,30 +439,27 @@ def ratings_upsert_job(
     raw = load_table(spark, data_dir, "ratings")
     batch_col = F.date_trunc(batch_unit, F.col("ingested_at")).cast("string")
     checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).cast("string")
-    batches = raw.groupBy(batch_col.alias("batch")).agg(F.count("*").alias("n"), checksum.alias("checksum")).orderBy("batch").collect()
+    batches = raw.groupBy(batch_col.alias("batch")).agg(F.count("*").alias("n"), checksum.alias("checksum")).collect()
     notes = f"{out}/applied"
     applied = spark.read.parquet(notes).collect() if path_exists(spark, notes) else []
     known = {(r.batch, r.n, r.checksum) for r in applied}
     version = max([r.number for r in applied], default=0)
-    current = f"{out}/current/version={version}" if version else None
-    for batch in batches:
-        if tuple(batch) in known:
-            continue
-        parsed = readers.clean_ratings(raw.where(batch_col.eqNullSafe(F.lit(batch.batch))))
-        period = "".join(c for c in batch.batch or "none" if c.isalnum())
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={period}")
-        fresh = parsed.rows.select("user_id", "movie_id", "rating", "rated_at", "ingested_at")
-        merged = fresh if current is None else spark.read.parquet(current).unionByName(fresh)
-        win = F.max(F.struct("rated_at", "ingested_at", "rating")).alias("w")
-        merged = merged.groupBy("user_id", "movie_id").agg(win).select(
-            "user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"),
-            F.col("w.ingested_at").alias("ingested_at"),
-        )
-        version += 1
-        current = f"{out}/current/version={version}"
-        merged.write.mode("overwrite").parquet(current)
-        note = spark.createDataFrame([(*batch, version)], "batch string, n long, checksum string, number long")
-        note.write.mode("overwrite").parquet(f"{notes}/version={version}")
-    if current is None:
-        return readers.latest_ratings(raw.limit(0)).select("user_id", "movie_id", "rating", "rated_at")
-    return spark.read.parquet(current).select("user_id", "movie_id", "rating", "rated_at")
+    new = [tuple(b) for b in batches if tuple(b) not in known]
+    columns = ["user_id", "movie_id", "rating", "rated_at"]
+    if not new:
+        return spark.read.parquet(f"{out}/current/version={version}").select(columns) if version else readers.latest_ratings(raw.limit(0)).select(columns)
+
+    name = F.coalesce(batch_col, F.lit("none"))
+    received = raw.withColumn("batch", F.regexp_replace(name, "[^0-9A-Za-z]", "")).where(name.isin([b[0] or "none" for b in new]))
+    parsed = readers.clean_ratings(received)
+    parsed.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/quarantine")
+    merged = parsed.rows.select(*columns, "ingested_at")
+    if version:
+        merged = spark.read.parquet(f"{out}/current/version={version}").select(merged.columns).unionByName(merged)
+        latest = F.max(F.struct("rated_at", "ingested_at", "rating")).alias("w")
+        merged = merged.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "w.rating", "w.rated_at", "w.ingested_at")
+    current = f"{out}/current/version={version + 1}"
+    merged.write.mode("overwrite").parquet(current)
+    note = spark.createDataFrame([(*b, version + 1) for b in new], "batch string, n long, checksum string, number long")
+    note.write.mode("overwrite").parquet(f"{notes}/version={version + 1}")
+    return spark.read.parquet(current).select(columns)
