@@ -23,10 +23,10 @@ clean ones.  A text's score combines the markers found in it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from os.path import commonprefix
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from lodestone.llm.words import map_arrow, mix, pieces
 from lodestone.session import load_table
 
 SAMPLE = 20_000
+REMEMBERED = 1_000_000
 THRESHOLD = 0.7
 
 #: Letters that a symbol may stand for.
@@ -130,14 +131,23 @@ def _features(text: str) -> Iterator[int]:
                     yield xxhash.xxh64_intdigest(word[:n].encode(), 1) >> 1 & ~3 | 7 - n
 
 
+def _read(token: str, price: np.ndarray) -> str:
+    """What a lower-case token may say."""
+    if not _OBFUSCATED.search(token):
+        return token
+    readings = {restore(_JUNK.sub(" ", token).strip(), price)}
+    readings.update(_STRETCHED.sub(r"\1\1", token.translate(letters)) for letters in _LETTERS)
+    return " ".join(sorted(readings))
+
+
 class _Reader:
-    """The restored tokens of texts, each distinct one worked out once per piece."""
+    """What ``read`` makes of the tokens of texts, each distinct one worked out once per piece."""
 
-    def __init__(self, texts: pa.LargeStringArray, price: np.ndarray):
+    def __init__(self, texts: pa.LargeStringArray, read: Callable[[str], Any]):
         split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
         tokens, size = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
         self.doc, coded = np.repeat(np.arange(len(texts)), size), tokens.dictionary_encode()
-        self.code, self.tokens = coded.indices.to_numpy(), [self._read(t, price) for t in coded.dictionary.to_pylist()]
+        self.code, self.tokens = coded.indices.to_numpy(), [read(t) for t in coded.dictionary.to_pylist()]
         # Letters one by one stand in several tokens; each such row of them is a further token.
         single = (pc.utf8_length(tokens).to_numpy(zero_copy_only=False) == 1) & (pc.binary_length(tokens).to_numpy(zero_copy_only=False) == 1)
         edge = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
@@ -147,17 +157,9 @@ class _Reader:
                 if len(part) >= 3:
                     doc.append(self.doc[part[0]])
                     code.append(len(self.tokens))
-                    self.tokens.append(self._read(" ".join(tokens.take(pa.array(part)).to_pylist()), price))
+                    self.tokens.append(read(" ".join(tokens.take(pa.array(part)).to_pylist())))
         self.doc, self.code = np.append(self.doc, doc).astype(np.int64), np.append(self.code, code).astype(np.int64)
 
-    @staticmethod
-    def _read(token: str, price: np.ndarray) -> str:
-        if not _OBFUSCATED.search(token):
-            return token
-        readings = {restore(_JUNK.sub(" ", token).strip(), price)}
-        readings.update(_STRETCHED.sub(r"\1\1", token.translate(letters)) for letters in _LETTERS)
-        return " ".join(sorted(readings))
-
 
 class Classifier(NamedTuple):
     """What scoring needs: letter prices, each marker's chance of a toxic text, and that of a text without any."""
@@ -165,13 +167,25 @@ class Classifier(NamedTuple):
     price: np.ndarray
     markers: dict[int, float]
     base: float
+    known: dict[str, float]  # chances of short tokens that this worker has met before
+
+    def chance(self, token: str) -> float:
+        """The chance that a text is toxic because of a lower-case token."""
+        found = self.known.get(token)
+        if found is None:
+            found = max((self.markers.get(f, 0.0) for f in _features(_read(token, self.price))), default=0.0)
+            if len(token) < 50:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[token] = found
+        return found
 
     def scores(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The chance, 0 to 1, that each text is toxic."""
         clean = np.full(len(texts), 1 - self.base)
         if self.markers:
-            reader = _Reader(texts, self.price)
-            chance = np.array([max((self.markers.get(f, 0.0) for f in _features(t)), default=0.0) for t in reader.tokens])
+            reader = _Reader(texts, self.chance)
+            chance = np.array(reader.tokens, float)
             hit = np.flatnonzero(chance[reader.code])
             pairs = np.unique(reader.doc[hit] * len(chance) + reader.code[hit])
             np.multiply.at(clean, pairs // len(chance), 1 - chance[pairs % len(chance)])
@@ -191,8 +205,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, piece in pieces(batches):
-            reader = _Reader(piece, shared.value)
-            found = [np.fromiter(_features(t), np.int64) for t in reader.tokens]
+            reader = _Reader(piece, lambda token: np.fromiter(_features(_read(token, shared.value)), np.int64))
+            found = reader.tokens
             order = np.argsort(reader.doc, kind="stable")
             ends = np.searchsorted(reader.doc[order], np.arange(1, len(piece)))
             each = [np.unique(np.concatenate([found[c] for c in set(codes.tolist())] or [np.zeros(0, np.int64)])) for codes in np.split(reader.code[order], ends)]
@@ -217,7 +231,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     occurs = np.zeros(len(names) + 1, np.int64)
     for r in map_arrow(texts.where("toxic = 0").distinct(), clean, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toLocalIterator():
         occurs[r.feature] = r.n
-    return Classifier(price, *choose_markers(toxic, names, occurs[:-1], int(occurs[-1])))
+    return Classifier(price, *choose_markers(toxic, names, occurs[:-1], int(occurs[-1])), {})
 
 
 def _without_copies(found: list[np.ndarray]) -> list[np.ndarray]:
