@@ -154,10 +154,10 @@ def streaming_matrix_accumulate(
         raw.where(F.col("value").isNotNull())
         .dropDuplicates(["entry_id"])
         .groupBy("matrix", "row_id", "col_id")
-        .agg(F.sum("value").cast("bigint").alias("value"))
+        .agg(F.sum(F.col("value").cast("decimal(28,0)")).alias("value"))  # totals on the way may exceed 64 bits
     )
     run_to_end(sums, f"{out}/_checkpoints/sums", changelog_sink(f"{out}/sums"))
-    return latest(spark, f"{out}/sums", ["matrix", "row_id", "col_id"])
+    return latest(spark, f"{out}/sums", ["matrix", "row_id", "col_id"]).withColumn("value", F.col("value").cast("bigint"))
 
 
 def streaming_daily_top_movies(

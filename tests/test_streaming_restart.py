@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,3 +36,13 @@ def test_late_files_after_a_restart(spark, data_root, out_dir, job, table, time)
         got.count()
     expected = job(spark, whole)
     assert compare.diff(compare.spark_rows(got, got.columns), compare.spark_rows(expected, got.columns)) == ""
+
+
+def test_matrix_totals_may_leave_64_bits_on_the_way(spark, out_dir):
+    large = 2**63 - 1
+    for part, value in enumerate([large, 5, -9]):
+        row = (part, "A", 1, 2, value, datetime(2026, 1, 1 + part))
+        schema = "entry_id long, matrix string, row_id long, col_id long, value long, written_at timestamp_ntz"
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{out_dir}/in/matrix_cells.parquet")
+    got = jobs.streaming_matrix_accumulate(spark, f"{out_dir}/in", f"{out_dir}/out", max_files_per_trigger=1).collect()
+    assert [r.value for r in got] == [large - 4]
