@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 DEFAULT_HOT_ROWS = 4_000
 # Bytes of values that broadcast_if_small sends to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
+# Parts into which the nodes of one label are dealt, so that a large component isn't one task's work.
+LABEL_PARTS = 16
 
 
 def _width(field: T.StructField) -> Column:
@@ -98,7 +100,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     every label across every edge (a min aggregation with map-side partial
     combine, so a node with many edges is reduced before the shuffle) and
     then jumps each label to its own label's label, which halves long chains
-    instead of walking them one edge per round.  Labels only decrease, so
+    instead of walking them one edge per round.  Jumps are looked up once per
+    distinct label, and the nodes of a label are dealt over several tasks, so
+    that one large component is never a single task's work.  Labels only decrease, so
     the loop ends; each round's labels are checkpointed to cut the plan and
     survive lost executors.  Null ends and self-loops add no edges.
     """
@@ -118,9 +122,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             .agg(F.min("sent").alias("sent"))
         )
         stepped = labels.join(sent, "node").select("node", F.least("label", "sent").alias("label"))
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        hops = stepped.where("label != node").select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        parts = F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1)))
+        hops = stepped.select("label").distinct().join(hops, "label").withColumn("part", parts)
+        dealt = stepped.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(LABEL_PARTS)).cast("int"))
         jumped = cut_lineage(
-            stepped.join(hop, "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            dealt.join(hops, ["label", "part"], "left").select("node", F.least("label", "hop").alias("label"))
         )
         moved = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped

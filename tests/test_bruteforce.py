@@ -441,6 +441,17 @@ def test_connected_components_on_odd_edges(spark):
     assert got == union_find_groups(rows)
 
 
+def test_connected_components_with_one_large_group(spark):
+    from lodestone.operators.joins import connected_components
+
+    # Made-up edges: a star whose rays end in short chains, beside many pairs.
+    star = [(5_000, n) for n in range(1_000, 3_000)] + [(n, n + 9_000) for n in range(1_000, 3_000, 3)]
+    rows = star + [(n + 9_000, n + 20_000) for n in range(1_000, 3_000, 3)] + [(n, n + 50_000) for n in range(100_000, 101_000)]
+    edges = spark.createDataFrame(rows, "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert got == union_find_groups(rows)
+
+
 def test_near_duplicate_groups_join_all_linked_pairs(spark, small):
     pairs = [(r.doc_a, r.doc_b) for r in similarity_jobs.near_duplicate_documents(spark, small).collect()]
     expected = union_find_groups(pairs)
