@@ -52,3 +52,21 @@ def test_nearest_sets_of_large_buckets_without_rows_of_pairs(spark):
     assert got == best(sets, lambda u: {v: s for v, s in sets.items() if bands[u] & bands[v]}, 5)
     plan = sim.similar_sets(frame, "user_id", "movies").neighbors._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_candidate_pairs_are_scored_where_they_meet(spark):
+    sets = random_sets(60)
+    frame = spark.createDataFrame(list(sets.items()), "user_id long, movies array<long>")
+    signatures = {r.user_id: r.signature for r in sim.minhash(frame, "user_id", "movies").collect()}
+    expected = {}
+    for a, s in signatures.items():
+        for b, t in signatures.items():
+            bands = sum(s[i : i + 4] == t[i : i + 4] for i in range(0, 20, 4))
+            if a < b and bands:
+                both, either = set(sets[a]) & set(sets[b]), set(sets[a]) | set(sets[b])
+                agreement = sum(x == y for x, y in zip(s, t, strict=True)) / 20
+                expected[a, b] = (bands, len(both), len(either), len(both) / len(either), agreement)
+    scored = sim.similar_sets(frame, "user_id", "movies", hot_rows=7).scored
+    got = [((r.a, r.b), (r.bands, r.common, r.union_size, r.jaccard, r.signature_agreement)) for r in scored.collect()]
+    assert len(got) == len(expected) and dict(got) == expected
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
