@@ -16,8 +16,8 @@ Ratings are cells ``(user_id, movie_id, rating)``; factors are rows
 
 Both take their RMSE from the sums of the movie half-step, so an iteration joins
 the ratings to factors twice and never just to score them.  Each iteration checkpoints both factor tables.
-Factors are broadcast up to ``FACTOR_BYTES``; larger ones go to the blocks of ratings
-that need them (``rating_blocks``).
+Factors are broadcast up to ``FACTOR_BYTES``, as all broadcasts of a fit pass through the
+driver; larger ones go to the blocks of ratings that need them (``rating_blocks``).
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestone.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.operators.rating_blocks import RatingBlocks
 from lodestone.session import cut_lineage
 
 USER = "user_id"
 ITEM = "movie_id"
-FACTOR_BYTES = MAX_BROADCAST_BYTES
+# Bytes of factors that one half-step broadcasts at most; a fit has two for each iteration.
+FACTOR_BYTES = 4 << 20
 
 
 @dataclass
@@ -86,11 +87,16 @@ def _sums(cells: DataFrame | RatingBlocks, own: str, other_factors: DataFrame, o
     aggs = [F.sum(F.col("rating") * F.col("rating")).alias("_rr"), F.count("*").alias("_cells")]
     for p in range(rank):
         aggs.append(F.sum(F.col("rating") * F.col("_v")[p]).alias(f"_b{p}"))
-        for q in range(rank):
+        for q in range(p, rank):
             aggs.append(F.sum(F.col("_v")[p] * F.col("_v")[q]).alias(f"_g{p}_{q}"))
     return joined.groupBy(own).agg(*aggs)
 
 
+def _product(p: int, q: int) -> Column:
+    """The sum ``G_pq``, which is also ``G_qp``."""
+    return F.col(f"_g{min(p, q)}_{max(p, q)}")
+
+
 def coordinate_sweep(
     cells: DataFrame | RatingBlocks,
     own_factors: DataFrame,
@@ -110,14 +116,14 @@ def coordinate_sweep(
     ``squared_error`` tell how well the new row fits its own cells.
     """
     sums = _sums(cells, own, other_factors, other, rank, other_rows)
-    cur = own_factors.select(own, "features").join(sums, own, "left")
+    cur = own_factors.select(own, "features").join(sums.hint("merge"), own, "left")
     x = [F.col("features")[p] for p in range(rank)]
     for s in range(rank):
         num = F.col(f"_b{s}")
         for k in range(rank):
             if k != s:
-                num = num - x[k] * F.col(f"_g{s}_{k}")
-        den = F.col(f"_g{s}_{s}")
+                num = num - x[k] * _product(s, k)
+        den = _product(s, s)
         new = F.when(den.isNotNull() & (den != 0), num / den).otherwise(x[s])
         if freeze_zero:
             new = F.when(x[s] == 0, x[s]).otherwise(new)
@@ -128,7 +134,7 @@ def coordinate_sweep(
     for p in range(rank):
         error = error - 2 * y[p] * F.col(f"_b{p}")
         for q in range(rank):
-            error = error + y[p] * y[q] * F.col(f"_g{p}_{q}")
+            error = error + y[p] * y[q] * _product(p, q)
     return fitted.select(
         own, "features", F.coalesce("_cells", F.lit(0)).alias("cells"),
         F.greatest(F.coalesce(error, F.lit(0.0)), F.lit(0.0)).alias("squared_error"),
@@ -175,7 +181,7 @@ def ridge_solve(
         .groupBy(own)
         .agg(*[F.sum(F.col("rating") * F.col("_v")[p]).alias(f"_b{p}") for p in range(rank)])
     )
-    rows = own_ids.select(own).join(b, own, "left")
+    rows = own_ids.select(own).join(b.hint("merge"), own, "left")
     bs = [F.coalesce(F.col(f"_b{p}"), F.lit(0.0)) for p in range(rank)]
     feats = []
     for p in range(rank):
@@ -227,7 +233,7 @@ def uv_decompose(
     v = cut_lineage(items if items is not None else ones_factors(train.select(ITEM).distinct(), ITEM, rank))
     n_u, n_v = u.count(), v.count()
     trace = []
-    with RatingBlocks(train) as blocks:
+    with RatingBlocks(train, by=USER if n_u >= n_v else ITEM) as blocks:
         for _ in range(iterations):
             u = cut_lineage(coordinate_sweep(blocks, u, USER, v, ITEM, rank, other_rows=n_v))
             v = cut_lineage(coordinate_sweep(blocks, v, ITEM, u, USER, rank, freeze_zero=True, other_rows=n_u))
@@ -267,7 +273,7 @@ def als(
     gv = gram_matrix(v, rank)
     u = None
     trace = []
-    with RatingBlocks(r) as blocks:
+    with RatingBlocks(r, by=USER if n_u >= n_v else ITEM) as blocks:
         for _ in range(iterations):
             u = cut_lineage(ridge_solve(blocks, user_ids, USER, v, ITEM, rank, reg, fixed_rows=n_v, fixed_gram=gv))
             gu = gram_matrix(u, rank)

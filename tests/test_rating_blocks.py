@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestone.operators import factorization as fz
-from lodestone.operators.rating_blocks import RatingBlocks
+from lodestone.operators.rating_blocks import RatingBlocks, _spread_keys
 
 
 @pytest.fixture()
@@ -24,6 +24,22 @@ def test_same_model(spark, monkeypatch, cells, fit):
     assert not spark.sql("SHOW TABLES LIKE 'rating_blocks*'").collect()
 
 
+def test_large_factors_stay_off_the_driver(cells):
+    users = cells.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0), F.lit(2.0)))
+    movies = cells.select("movie_id").distinct().withColumn("features", F.array(F.lit(1.0), F.lit(2.0)))
+    with RatingBlocks(cells, by="user_id") as blocks:
+        for own, other, factors in (("user_id", "movie_id", movies), ("movie_id", "user_id", users)):
+            joined = fz._with_factors(blocks, own, other, factors, 2, rows=200_000)
+            assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+            assert joined.count() == cells.count()
+        assert list(blocks.blocks) == ["user_id"]  # the ratings are written once
+
+
+def test_each_block_has_its_own_partition(spark):
+    numbers = spark.createDataFrame([(k,) for k in _spread_keys(spark, 24)], "key int")
+    assert numbers.select(F.pmod(F.hash("key"), F.lit(24))).distinct().count() == 24
+
+
 def test_ratings_are_not_shuffled(spark, cells):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
