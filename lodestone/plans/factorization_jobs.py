@@ -22,6 +22,8 @@ ITERATIONS = 10
 REG = 0.01
 # Items whose factors are scored in one pass over the users.
 MAX_CHUNK_ITEMS = 1_000_000
+# Users and items whose scores a task holds at once.
+TILE_USERS, TILE_ITEMS = 256, 2048
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,15 +227,61 @@ _RECS = T.StructType(
 )
 
 
+def best_unseen(
+    users: np.ndarray, seen: list[np.ndarray | None], items: np.ndarray, ids: np.ndarray, norms: np.ndarray, k: int, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``users``, item id and score of each user's ``k`` best items outside ``seen``.
+
+    ``items`` come in descending order of their ``norms``, and as no score exceeds the
+    product of two norms, a user is done once that can't reach its ``k``-th best score.
+    Users and items are scored tile by tile, so memory doesn't grow with either.
+    """
+    by_id = np.argsort(ids, kind="stable")
+    slack = 1e-9 if decimals is None else 10.0**-decimals
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for first in range(0, len(users), TILE_USERS):
+        u = users[first : first + TILE_USERS]
+        length = np.sqrt((u * u).sum(axis=1))
+        rated = [np.zeros(0, np.int64) if r is None else np.asarray(r, np.int64) for r in seen[first : first + TILE_USERS]]
+        owner, rated = np.repeat(np.arange(len(u)), [len(r) for r in rated]), np.concatenate(rated)
+        at = by_id[np.searchsorted(ids, rated, sorter=by_id).clip(max=len(ids) - 1)]
+        known = ids[at] == rated
+        owner, at = owner[known], at[known]
+        row, item, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        least = np.full(len(u), -np.inf)
+        for start in range(0, len(items), TILE_ITEMS):
+            live = np.flatnonzero(length * norms[start] * (1 + 1e-9) + slack >= least)
+            if not len(live):
+                break
+            tile = items[start : start + TILE_ITEMS]
+            scores = sum(u[live, p, None] * tile[:, p] for p in range(u.shape[1]))
+            scores = scores if decimals is None else np.round(scores, decimals)
+            place = np.full(len(u), -1)
+            place[live] = np.arange(len(live))
+            here = (at >= start) & (at < start + TILE_ITEMS) & (place[owner] >= 0)
+            scores[place[owner[here]], at[here] - start] = -np.inf
+            bound = least[live]
+            if scores.shape[1] > k:
+                bound = np.maximum(bound, np.partition(scores, -k, axis=1)[:, -k])
+            i, j = np.nonzero((scores >= bound[:, None]) & (scores > -np.inf))
+            row, item, score = np.append(row, live[i]), np.append(item, ids[start + j]), np.append(score, scores[i, j])
+            order = np.lexsort((item, -score, row))
+            row, item, score = row[order], item[order], score[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            least[row[rank == k - 1]] = score[rank == k - 1]
+            row, item, score = row[rank < k], item[rank < k], score[rank < k]
+        found.append((first + row, item, score))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def top_unseen(
     users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, max_items: int = MAX_CHUNK_ITEMS, decimals: int | None = None
 ) -> DataFrame:
     """Per user, the ``k`` best-scoring items the user has not seen.
 
     Items are processed in chunks of at most ``max_items`` factor rows.  A
-    chunk is broadcast to the tasks, and each task scores its batch of
-    users against it with one matrix product, masks the seen items and keeps
-    a partial top-k.  A window over at most ``k × chunks`` rows per user then
+    chunk is broadcast to the tasks, and each task finds its users' best items of it
+    (:func:`best_unseen`).  A window over at most ``k × chunks`` rows per user then
     picks the final top-k.  Scores are rounded to ``decimals`` if given; ties go to
     the smaller item id.
     """
@@ -245,37 +293,18 @@ def top_unseen(
     user_rows = users.select("user_id", F.col("features").alias("u")).join(seen, "user_id", "left")
     parts = []
     for c in range(chunks):
-        chunk = ranked_items.where(F.col("_chunk") == c).orderBy("movie_id").toPandas()
+        chunk = ranked_items.where(F.col("_chunk") == c).toPandas()
         ids = chunk["movie_id"].to_numpy(dtype=np.int64)
         mat = np.vstack(chunk["features"].to_numpy()) if len(chunk) else np.zeros((0, 1))
-        bc = spark.sparkContext.broadcast((ids, mat))
+        norms = np.sqrt((mat * mat).sum(axis=1))
+        order = np.lexsort((ids, -norms))
+        bc = spark.sparkContext.broadcast((mat[order], ids[order], norms[order]))
 
         def score(batches, bc=bc):
-            ids_, mat_ = bc.value
             for pdf in batches:
-                if pdf.empty or len(ids_) == 0:
-                    continue
-                u = np.vstack(pdf["u"].to_numpy())
-                scores = u @ mat_.T if decimals is None else np.round(u @ mat_.T, decimals)
-                out_u, out_m, out_s = [], [], []
-                for row, uid in enumerate(pdf["user_id"].to_numpy()):
-                    s = scores[row].copy()
-                    rated = pdf["seen"].iloc[row]
-                    if rated is not None and len(rated):
-                        rated = np.asarray(rated, dtype=np.int64)
-                        pos = np.clip(np.searchsorted(ids_, rated), 0, len(ids_) - 1)
-                        s[pos[ids_[pos] == rated]] = -np.inf
-                    keep = np.flatnonzero(np.isfinite(s))
-                    if len(keep) > k:
-                        cut = np.argpartition(-s[keep], k - 1)[:k]
-                        thresh = s[keep][cut].min()
-                        keep = keep[s[keep] >= thresh]
-                    order = np.lexsort((ids_[keep], -s[keep]))[:k]
-                    sel = keep[order]
-                    out_u.extend([uid] * len(sel))
-                    out_m.extend(ids_[sel].tolist())
-                    out_s.extend(s[sel].tolist())
-                yield pd.DataFrame({"user_id": out_u, "movie_id": out_m, "score": out_s})
+                if len(pdf) and len(bc.value[1]):
+                    row, item, scores = best_unseen(np.vstack(pdf["u"].to_numpy()), list(pdf["seen"]), *bc.value, k, decimals)
+                    yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy()[row], "movie_id": item, "score": scores})
 
         parts.append(user_rows.mapInPandas(score, _RECS))
     cands = parts[0]
