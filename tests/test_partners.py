@@ -70,3 +70,15 @@ def test_candidate_pairs_are_scored_where_they_meet(spark):
     got = [((r.a, r.b), (r.bands, r.common, r.union_size, r.jaccard, r.signature_agreement)) for r in scored.collect()]
     assert len(got) == len(expected) and dict(got) == expected
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
+def test_similar_pairs_of_large_buckets_without_rows_of_candidates(spark):
+    """Copies fill a bucket of several blocks; only pairs that reach the threshold leave it."""
+    sets = {i: list(range(i % 3, i % 3 + 8)) for i in range(60)} | {100: [1, 2, 3], 101: [1, 2, 3, 4], 102: [500]}
+    frame = spark.createDataFrame(list(sets.items()), "id long, items array<long>")
+    pairs = sim.threshold_pairs(frame, "id", "items", 0.75, bands=40, rows_per_band=1, block_rows=7)
+    assert "FlatMapGroupsInPandas" in pairs._jdf.queryExecution().executedPlan().toString()
+    found = pairs.collect()
+    jaccard = {(a, b): len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]}) for a in sets for b in sets if a < b}
+    assert len(found) == len({(r.a, r.b) for r in found})
+    assert {(r.a, r.b): r.jaccard for r in found} == {pair: score for pair, score in jaccard.items() if score >= 0.75}
