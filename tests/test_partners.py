@@ -82,3 +82,9 @@ def test_similar_pairs_of_large_buckets_without_rows_of_candidates(spark):
     jaccard = {(a, b): len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]}) for a in sets for b in sets if a < b}
     assert len(found) == len({(r.a, r.b) for r in found})
     assert {(r.a, r.b): r.jaccard for r in found} == {pair: score for pair, score in jaccard.items() if score >= 0.75}
+
+
+def test_rows_with_the_same_id_are_paired_on_their_own(spark):
+    frame = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (2, [1, 2]), (3, [5])], "id long, items array<long>")
+    pairs = sim.threshold_pairs(frame, "id", "items", 0.5, bands=4, rows_per_band=1)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)] * 2
