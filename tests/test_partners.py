@@ -88,3 +88,16 @@ def test_rows_with_the_same_id_are_paired_on_their_own(spark):
     frame = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (2, [1, 2]), (3, [5])], "id long, items array<long>")
     pairs = sim.threshold_pairs(frame, "id", "items", 0.5, bands=4, rows_per_band=1)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)] * 2
+
+
+def test_partners_are_counted_as_their_pairs_would_be(spark):
+    rng = np.random.default_rng(3)
+    signatures = [[int(v) for v in rng.integers(0, 2, 20)] for _ in range(150)] + [[1] * 20] * 3
+    frame = spark.createDataFrame(list(enumerate(signatures)), "user_id long, signature array<int>")
+    got = {r.user_id: r for r in sim.partners_by_bands(frame, "user_id").collect()}
+    assert sorted(got) == list(range(len(signatures)))
+    for user, own in enumerate(signatures):
+        shared = [sum(own[b : b + 4] == other[b : b + 4] for b in range(0, 20, 4)) for i, other in enumerate(signatures) if i != user]
+        assert got[user].by_bands == [shared.count(n) for n in range(1, 6)]
+        assert got[user].partners == sum(n > 0 for n in shared)
+        assert got[user].class_id == signatures.index(own)
