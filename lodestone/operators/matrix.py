@@ -12,11 +12,21 @@ with ANSI mode on, overflow raises instead of wrapping.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestone.functions.columns import exact_sum
-from lodestone.operators.joins import DEFAULT_HOT_ROWS, hot_keys
+from lodestone.operators.joins import DEFAULT_HOT_ROWS, hot_keys, pairs_within_groups
+from lodestone.operators.partners import SetTile, common_items
+from lodestone.session import cut_lineage, ship_package
+
+# Dimensions of a block whose pairs a task adds up, and the fewest and most blocks that dimensions are dealt over.
+BLOCK_DIMS, LEAST_BLOCKS, MAX_BLOCKS = 2048, 6, 64
+# Cells that a task takes of its two blocks.
+BLOCK_CELLS = 3_000_000
 
 
 def to_cells(
@@ -107,23 +117,67 @@ def product_changes(products: DataFrame, before: DataFrame) -> DataFrame:
     return dated.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select("day", "row_id", "col_id", "old_value", "new_value")
 
 
-def gram(cells: DataFrame, id_col: str, dim_col: str, value: str, ordered: bool = False) -> DataFrame:
-    """``XᵀX`` of a long-form matrix ``(id, dim, value)``: sums over ids.
+def gram(cells: DataFrame, id_col: str, dim_col: str, value: str | None = None, ordered: bool = False, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+    """``XᵀX`` of a long-form matrix ``(id, dim, value)`` with one row per cell: sums over ids.
 
     Output ``(dim_a, dim_b, value, n)`` where ``n`` counts the ids with both
-    dimensions.  With ``ordered`` only ``dim_a < dim_b`` is returned.
-    Rows that share a hot id are salted through
-    :func:`lodestone.operators.joins.pairs_within_groups`.
+    dimensions; without a ``value`` column there are only counts.  With ``ordered`` only
+    ``dim_a < dim_b`` is returned.  Dimensions are numbers, dealt over blocks of which
+    every two meet in a task that adds up their pairs in place, so pairs are shuffled as sums
+    and not once per id.  Beyond ``max_blocks`` blocks each cell would be copied
+    too often, and the cells of an id are joined instead.
     """
-    from lodestone.operators.joins import pairs_within_groups
-
-    pairs = pairs_within_groups(
-        cells.select(id_col, F.col(dim_col).alias("_dim"), F.col(value).alias("_v")),
-        [id_col],
-        "_dim",
-        payload=["_v"],
-        ordered=ordered,
+    cells = cells.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_key"), F.col(dim_col).cast("long").alias("_dim"), *([F.col(value).cast("double").alias("_v")] if value else [])
     )
-    return pairs.groupBy(F.col("a").alias("dim_a"), F.col("b").alias("dim_b")).agg(
-        F.sum(F.col("_v_a") * F.col("_v_b")).alias("value"), F.count("*").alias("n")
+    cells = cut_lineage(cells.where(F.col("_dim").isNotNull()) if ordered else cells)
+    rows, dims = cells.agg(F.count("*"), F.approx_count_distinct("_dim")).first()
+    blocks = max(LEAST_BLOCKS, -(-dims // BLOCK_DIMS))
+    if blocks > max_blocks:
+        pairs = pairs_within_groups(cells, ["_key"], "_dim", ["_v"] if value else [], ordered=ordered)
+        sums = [F.sum(F.col("_v_a") * F.col("_v_b")).alias("value")] if value else []
+        return pairs.groupBy(F.col("a").alias("dim_a"), F.col("b").alias("dim_b")).agg(*sums, F.count("*").alias("n"))
+    parts = -(-2 * rows // (blocks * BLOCK_CELLS)) or 1
+    own = F.pmod(F.xxhash64("_dim"), F.lit(blocks)).cast("int")
+    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
+    met = cells.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        ((F.pmod(F.xxhash64("_key"), F.lit(parts)) * blocks + low) * blocks + high).cast("int").alias("_group"),
+        F.signum(F.col("_other") - F.col("_own")).cast("tinyint").alias("_side"),
+        F.col("_key") if isinstance(cells.schema["_key"].dataType, T.LongType) else F.xxhash64("_key").alias("_key"),
+        F.coalesce("_dim", F.lit(0)).alias("_dim"), F.col("_dim").isNull().alias("_none"), *(["_v"] if value else []),
     )
+    ship_package(cells.sparkSession)
+
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        side = pdf["_side"].to_numpy()
+        alone = side[0] == 0
+        left = _dimensions(pdf, side >= 0)
+        right = left if alone else _dimensions(pdf, side < 0)
+        n = common_items(left[0], right[0])
+        i, j = np.nonzero(np.triu(n, int(ordered)) if alone else n)
+        out = {"dim_a": left[1][i], "dim_b": right[1][j], "n": n[i, j].astype(np.int64)}
+        if value:
+            out["value"] = common_items(left[2], right[2])[i, j]
+        return pd.DataFrame(out)
+
+    schema = "dim_a long, dim_b long, n long" + (", value double" if value else "")
+    sums = met.groupBy("_group").applyInPandas(add_up, schema)
+    if parts > 1:
+        sums = sums.groupBy("dim_a", "dim_b").agg(F.sum("n").alias("n"), *([F.sum("value").alias("value")] if value else []))
+    columns = ["value", "n"] if value else ["n"]
+    if ordered:
+        return sums.select(F.least("dim_a", "dim_b").alias("dim_a"), F.greatest("dim_a", "dim_b").alias("dim_b"), *columns)
+    both = F.array(F.struct("dim_a", "dim_b"), F.struct(F.col("dim_b").alias("dim_a"), F.col("dim_a").alias("dim_b")))
+    sides = F.when(F.col("dim_a").eqNullSafe(F.col("dim_b")), F.slice(both, 1, 1)).otherwise(both)
+    return sums.select(F.inline(sides), *columns)
+
+
+def _dimensions(cells: pd.DataFrame, rows: np.ndarray) -> tuple[SetTile, pd.api.extensions.ExtensionArray, SetTile | None]:
+    """The ids of each dimension in ``rows``, the dimensions in ascending order (null last), and the ids with their values."""
+    dims, none, ids = (cells[name].to_numpy()[rows] for name in ("_dim", "_none", "_key"))
+    order = np.lexsort((dims, none))
+    dims, none, ids = dims[order], none[order], ids[order]
+    starts = np.flatnonzero(np.append(len(dims) > 0, (np.diff(dims) != 0) | (np.diff(none.astype(int)) != 0)))
+    names, sets = pd.arrays.IntegerArray(dims[starts], none[starts]), np.split(ids, starts[1:])[: len(starts)]
+    weighted = SetTile(dims[starts], sets, cells["_v"].to_numpy()[rows][order]) if "_v" in cells else None
+    return SetTile(dims[starts], sets), names, weighted

@@ -36,26 +36,28 @@ def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class SetTile:
-    """Some rows' sets of distinct items, inverted: for each item the rows that hold it."""
+    """Some rows' sets of distinct items, inverted: for each item the rows that hold it, with their weights if there are any."""
 
-    def __init__(self, ids: np.ndarray, sets: Sequence[np.ndarray]):
+    def __init__(self, ids: np.ndarray, sets: Sequence[np.ndarray], weights: np.ndarray | None = None):
         self.ids = ids
         self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         flat = np.concatenate([np.zeros(0, np.int64), *sets])
         order = np.argsort(flat, kind="stable")
         self.rows = np.repeat(np.arange(len(ids)), self.sizes)[order]
+        self.weights = None if weights is None else weights[order]
         self.items, self.starts, self.counts = np.unique(flat[order], return_index=True, return_counts=True)
 
     def columns(self, items: np.ndarray) -> np.ndarray:
-        """Binary row × item matrix of the items at these positions."""
-        held = np.zeros((len(self.ids), len(items)), np.float32)
+        """Row × item matrix of the items at these positions, binary unless they have weights."""
+        held = np.zeros((len(self.ids), len(items)), np.float32 if self.weights is None else np.float64)
         counts = self.counts[items]
-        held[self.rows[_spans(self.starts[items], counts)], np.repeat(np.arange(len(items)), counts)] = 1
+        at = _spans(self.starts[items], counts)
+        held[self.rows[at], np.repeat(np.arange(len(items)), counts)] = 1 if self.weights is None else self.weights[at]
         return held
 
 
 def common_items(left: SetTile, right: SetTile, slice_items: int = SLICE_ITEMS) -> np.ndarray:
-    """Number of items that each left row shares with each right row."""
+    """Number of items that each left row shares with each right row, or the sum of their weights' products."""
     shape = len(left.ids), len(right.ids)
     common = np.zeros(shape)
     _, l, r = np.intersect1d(left.items, right.items, assume_unique=True, return_indices=True)
@@ -64,14 +66,17 @@ def common_items(left: SetTile, right: SetTile, slice_items: int = SLICE_ITEMS)
         part = slice(at, at + slice_items)
         common += left.columns(l[frequent][part]) @ right.columns(r[frequent][part]).T
     l, r = l[~frequent], r[~frequent]
-    holders = left.rows[_spans(left.starts[l], left.counts[l])] * shape[1]
+    held = _spans(left.starts[l], left.counts[l])
+    holders = left.rows[held] * shape[1]
     starts, counts = (np.repeat(of[r], left.counts[l]) for of in (right.starts, right.counts))
     ends = np.cumsum(counts)
     at = 0
     while at < len(holders):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + COUNTED_PAIRS)))
-        cells = np.repeat(holders[at:to], counts[at:to]) + right.rows[_spans(starts[at:to], counts[at:to])]
-        common += np.bincount(cells, minlength=common.size).reshape(shape)
+        met = _spans(starts[at:to], counts[at:to])
+        cells = np.repeat(holders[at:to], counts[at:to]) + right.rows[met]
+        products = None if left.weights is None else np.repeat(left.weights[held[at:to]], counts[at:to]) * right.weights[met]
+        common += np.bincount(cells, products, common.size).reshape(shape)
         at = to
     return common
 
