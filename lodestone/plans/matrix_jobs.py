@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lodestone.operators import matrix as mx
-from lodestone.operators.joins import pairs_within_groups
 from lodestone.session import cut_lineage, load_table, path_exists, work_dir
 from lodestone.sources import readers, writers
 
@@ -211,9 +210,8 @@ def movie_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """``XᵀX`` of who watched what: distinct co-viewers per movie pair ``a < b``."""
     views = load_table(spark, data_dir, "views").select("user_id", "movie_id")
     watched = views.where(F.col("user_id").isNotNull()).distinct()
-    pairs = pairs_within_groups(watched, ["user_id"], "movie_id")
-    return pairs.groupBy(F.col("a").alias("movie_a"), F.col("b").alias("movie_b")).agg(
-        F.count("*").alias("users")
+    return mx.gram(watched, "user_id", "movie_id", ordered=True).select(
+        F.col("dim_a").alias("movie_a"), F.col("dim_b").alias("movie_b"), F.col("n").alias("users")
     )
 
 
