@@ -26,7 +26,7 @@ from lodestone.session import cut_lineage, ship_package
 # Dimensions of a block whose pairs a task adds up, and the fewest and most blocks that dimensions are dealt over.
 BLOCK_DIMS, LEAST_BLOCKS, MAX_BLOCKS = 2048, 6, 64
 # Cells that a task takes of its two blocks.
-BLOCK_CELLS = 3_000_000
+BLOCK_CELLS = 4_000_000
 
 
 def to_cells(
